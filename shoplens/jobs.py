@@ -12,10 +12,11 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoplens import schema as S
 from shoplens.operators.contracts import evaluate_rules, load_rules
-from shoplens.plans import marts, quality, refresh, staging
+from shoplens.plans import audits, contract_checks, marts, quality, refresh, staging
 from shoplens.sources import events as E
 from shoplens.sources import store
 
@@ -98,3 +99,75 @@ def run_contracts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def default_refresh_dates() -> list[_dt.date]:
     """2026-03-25 through 2026-03-31, the days a late batch typically touches."""
     return [_dt.date(2026, 3, 25) + _dt.timedelta(days=i) for i in range(7)]
+
+
+# -- audits of the raw log ---------------------------------------------------
+
+
+def raw_defects_daily_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audits.raw_defects_daily(_raw(spark, tables_dir))
+
+
+def staging_loss_daily_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audits.staging_loss_daily(_raw(spark, tables_dir))
+
+
+def quarantine_incomplete_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the incomplete raw rows whole, with the reason, and return their ids and reasons."""
+    stored = _stored(audits.incomplete_rows(_raw(spark, tables_dir)), "quarantine")
+    return stored.select("event_id", "missing")
+
+
+def duplicate_event_groups_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audits.duplicate_event_groups(_raw(spark, tables_dir))
+
+
+def late_rows_daily_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audits.late_rows_daily(_raw(spark, tables_dir))
+
+
+def dimension_cleaning_map_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audits.dimension_cleaning_map(_raw(spark, tables_dir))
+
+
+def ingest_volume_5m_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audits.ingest_volume_5m(_raw(spark, tables_dir))
+
+
+def revenue_by_currency_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audits.revenue_by_currency(_raw(spark, tables_dir), S.DEFAULT_AS_OF)
+
+
+# -- row-level contract checks -----------------------------------------------
+
+
+def _raw_rules(spark: SparkSession, tables_dir: str):
+    return [r for r in load_rules(_rules(spark, tables_dir)) if r.layer == "raw"]
+
+
+def not_null_failures_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return contract_checks.not_null_failures(_raw(spark, tables_dir), _raw_rules(spark, tables_dir))
+
+
+def unique_failures_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    history = E.read_status_history(spark, E.table_path(tables_dir, "status_history"))
+    return contract_checks.snapshot_key_duplicates(history)
+
+
+def accepted_values_failures_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return contract_checks.invalid_raw_event_names(_raw(spark, tables_dir))
+
+
+def store_contract_failures_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store each marked raw rule's offending rows whole and return ``(rule_id, event_id)``."""
+    chosen = [r for r in _raw_rules(spark, tables_dir) if r.store_failures]
+    out = store.new_run_dir(spark, "contract_failures")
+    paths = refresh.store_failures({"raw": _raw(spark, tables_dir)}, chosen, out)
+    parts = [store.read_table(spark, p).select(F.lit(r.rule_id).cast("long").alias("rule_id"), "event_id")
+             for r, p in zip(chosen, paths)]
+    if not parts:
+        return spark.createDataFrame([], "rule_id long, event_id long")
+    result = parts[0]
+    for p in parts[1:]:
+        result = result.unionByName(p)
+    return result
