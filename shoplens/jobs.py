@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from shoplens import schema as S
 from shoplens.operators.contracts import evaluate_rules, load_rules
-from shoplens.plans import audits, contract_checks, marts, quality, refresh, staging
+from shoplens.plans import audits, contract_checks, history, marts, quality, refresh, reports, staging
 from shoplens.sources import events as E
 from shoplens.sources import store
 
@@ -171,3 +171,109 @@ def store_contract_failures_job(spark: SparkSession, tables_dir: str) -> DataFra
     for p in parts[1:]:
         result = result.unionByName(p)
     return result
+
+
+# -- dashboards and operator checks ------------------------------------------
+
+
+def _history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return E.read_status_history(spark, E.table_path(tables_dir, "status_history"))
+
+
+def _ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return E.read_refresh_ticks(spark, E.table_path(tables_dir, "refresh_ticks"))
+
+
+def _metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return marts.daily_metrics(_staged(spark, tables_dir), S.DEFAULT_AS_OF)
+
+
+def _dq(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.dq_daily(_staged(spark, tables_dir), S.DEFAULT_AS_OF)
+
+
+def latest_day_kpis_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.latest_day_kpis(_metrics(spark, tables_dir))
+
+
+def kpi_trend_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.kpi_trend(_metrics(spark, tables_dir))
+
+
+def funnel_steps_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.funnel_steps(marts.funnel_daily(_staged(spark, tables_dir), S.DEFAULT_AS_OF))
+
+
+def dq_error_trend_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.dq_error_trend(_dq(spark, tables_dir))
+
+
+def dq_status_cards_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.dq_status_cards(_dq(spark, tables_dir), _history(spark, tables_dir))
+
+
+def dq_alert_transitions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.alert_transitions(history.dedupe_status_history(_history(spark, tables_dir)))
+
+
+def refresh_lag_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    raw = _raw(spark, tables_dir)
+    return reports.refresh_lag(raw, marts.daily_metrics(staging.stage_events(raw), S.DEFAULT_AS_OF))
+
+
+def dq_drilldown_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.dq_drilldown(_staged(spark, tables_dir))
+
+
+def latest_snapshots_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.latest_snapshots(_history(spark, tables_dir))
+
+
+def layer_row_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    raw = _raw(spark, tables_dir)
+    staged = staging.stage_events(raw)
+    return reports.layer_row_counts({
+        "raw": raw,
+        "daily_metrics": marts.daily_metrics(staged, S.DEFAULT_AS_OF),
+        "dq_daily": quality.dq_daily(staged, S.DEFAULT_AS_OF),
+        "status_history": _history(spark, tables_dir),
+    })
+
+
+def kpi_store_drift_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    stored = E.read_kpi_store(spark, E.table_path(tables_dir, "kpi_store"))
+    return reports.kpi_store_drift(stored, _metrics(spark, tables_dir))
+
+
+# -- snapshot history --------------------------------------------------------
+
+
+def dedupe_status_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.dedupe_status_history(_history(spark, tables_dir))
+
+
+def snapshot_gaps_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.snapshot_gaps(_history(spark, tables_dir))
+
+
+def snapshot_backfill_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild the history from the schedule and store it keyed by check_ts."""
+    rebuilt = history.snapshot_backfill(_staged(spark, tables_dir), _ticks(spark, tables_dir))
+    return _stored(rebuilt, "snapshot_backfill")
+
+
+def backfill_alert_transitions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    rebuilt = history.snapshot_backfill(_staged(spark, tables_dir), _ticks(spark, tables_dir))
+    return history.alert_transitions(rebuilt)
+
+
+def snapshot_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.snapshot_audit(_staged(spark, tables_dir), _history(spark, tables_dir))
+
+
+def late_data_restatement_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.late_data_restatement(_staged(spark, tables_dir), _ticks(spark, tables_dir))
+
+
+def tick_window_sizes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.tick_window_sizes(_staged(spark, tables_dir), _ticks(spark, tables_dir))
