@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from shoplens import schema as S
 from shoplens.operators.contracts import evaluate_rules, load_rules
-from shoplens.plans import audits, contract_checks, history, marts, quality, refresh, reports, staging
+from shoplens.plans import approx, audits, batches, contract_checks, history, marts, quality, refresh, reports, staging
 from shoplens.sources import events as E
 from shoplens.sources import store
 
@@ -277,3 +277,26 @@ def late_data_restatement_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def tick_window_sizes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.tick_window_sizes(_staged(spark, tables_dir), _ticks(spark, tables_dir))
+
+
+# -- approximate dashboards and batch bookkeeping ----------------------------
+
+
+def approx_daily_distincts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_daily_distincts(_staged(spark, tables_dir), S.DEFAULT_AS_OF)
+
+
+def approx_funnel_users_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_funnel_users(_staged(spark, tables_dir), S.DEFAULT_AS_OF)
+
+
+def approx_ingest_delay_quantiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_ingest_delay_quantiles(_staged(spark, tables_dir))
+
+
+def _batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return E.read_producer_batches(spark, E.table_path(tables_dir, "producer_batches"))
+
+
+def batch_touched_dates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return batches.batch_touched_dates(_batches(spark, tables_dir))
