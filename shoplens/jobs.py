@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 
 from shoplens import schema as S
 from shoplens.operators.contracts import evaluate_rules, load_rules
+from shoplens.plans import incremental
 from shoplens.plans import approx, audits, batches, contract_checks, history, marts, quality, refresh, reports, staging
 from shoplens.sources import events as E
+from shoplens.sources import log as L
 from shoplens.sources import store
 
 STAGED_VIEW = "staged_events"
@@ -300,3 +302,93 @@ def _batches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def batch_touched_dates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return batches.batch_touched_dates(_batches(spark, tables_dir))
+
+
+# -- writing the log and keeping stored tables current -----------------------
+
+
+def assign_event_ids_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return L.assign_event_ids(_batches(spark, tables_dir), 1)
+
+
+def append_batches_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append all producer batches to a log made of the stored log plus a new append folder."""
+    run = store.new_run_dir(spark, "append")
+    base = E.table_path(tables_dir, "event_log")
+    log = E.read_events(spark, base, f"{run}/log_appends")
+    L.append_events(_batches(spark, tables_dir), log, f"{run}/log_appends", f"{run}/rejected")
+    return E.read_events(spark, f"{run}/log_appends")
+
+
+def append_batches_once(batches: DataFrame, log: DataFrame, append_dir: str, ledger_path: str) -> DataFrame:
+    """Append each batch id's first arrival once, recording stored batch ids in a ledger table."""
+    spark = batches.sparkSession
+    stored_ids = store.read_table(spark, ledger_path) if store.table_exists(spark, ledger_path) else None
+    fresh = L.first_arrivals(batches, stored_ids).checkpoint(eager=True)
+    rows = L.append_events(fresh, log, append_dir)
+    store.upsert_by_key(fresh.select("batch_id").distinct(), ledger_path, ["batch_id"])
+    return rows
+
+
+def append_batches_once_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append the batches twice over; the second run finds every batch id stored and appends nothing."""
+    run = store.new_run_dir(spark, "append_once")
+    base = E.table_path(tables_dir, "event_log")
+    for _ in range(2):
+        log = E.read_events(spark, base, f"{run}/log_appends")
+        append_batches_once(_batches(spark, tables_dir), log, f"{run}/log_appends", f"{run}/batch_ledger")
+    return E.read_events(spark, f"{run}/log_appends")
+
+
+def reload_log_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = store.new_run_dir(spark, "reload")
+    return L.reload_events(_raw(spark, tables_dir), f"{run}/event_log")
+
+
+def layout_log_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    path = f"{store.new_run_dir(spark, 'layout')}/event_log"
+    L.layout_events(_raw(spark, tables_dir), path)
+    return E.read_laid_out_events(spark, path)
+
+
+def refresh_window_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Copy the stored KPI table, then recompute only the default dates in the copy."""
+    path = f"{store.new_run_dir(spark, 'refresh_window')}/daily_metrics"
+    store.overwrite_table(E.read_kpi_store(spark, E.table_path(tables_dir, "kpi_store")), path)
+    updated = refresh.refresh_window(store.read_table(spark, path), _staged(spark, tables_dir),
+                                     default_refresh_dates(), S.DEFAULT_AS_OF)
+    store.overwrite_table(updated, path)
+    return store.read_table(spark, path)
+
+
+def upsert_snapshots_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Copy the stored history, then upsert the snapshot at the default clock value into it."""
+    path = f"{store.new_run_dir(spark, 'upsert')}/status_snapshots"
+    store.overwrite_table(_history(spark, tables_dir), path)
+    new = quality.status_snapshot(_staged(spark, tables_dir), S.DEFAULT_AS_OF).withColumn(
+        "written_at", F.lit(S.DEFAULT_AS_OF).cast("timestamp"))
+    store.upsert_by_key(new, path, ["check_ts"])
+    return store.read_table(spark, path)
+
+
+def merge_staged_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stage the log into a date-partitioned table, append the batches, merge the new rows in."""
+    run = store.new_run_dir(spark, "merge_staged")
+    staged_path = f"{run}/staged"
+    _staged(spark, tables_dir).write.mode("overwrite").partitionBy("event_date").parquet(staged_path)
+    log = E.read_events(spark, E.table_path(tables_dir, "event_log"), f"{run}/log_appends")
+    new_rows = L.append_events(_batches(spark, tables_dir), log, f"{run}/log_appends")
+    rows, _ = incremental.merge_staged(incremental.read_staged_table(spark, staged_path), new_rows)
+    incremental.write_date_partitions(rows, staged_path)
+    return incremental.read_staged_table(spark, staged_path)
+
+
+def publish_staged_view_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Define the staged view, append the batches to the log, and read the view again."""
+    run = store.new_run_dir(spark, "publish_view")
+    appends = f"{run}/log_appends"
+    spark.createDataFrame([], S.RAW_EVENTS).write.mode("overwrite").parquet(appends)
+    base = E.table_path(tables_dir, "event_log")
+    incremental.publish_staged_view(spark, [base, appends], STAGED_VIEW)
+    L.append_events(_batches(spark, tables_dir), E.read_events(spark, base, appends), appends)
+    return spark.table(STAGED_VIEW)

@@ -82,3 +82,29 @@ def refresh_window(
     keep = stored.where(~F.col("dt").isin(date_list))
     fresh = daily_metrics(staged.where(F.col("event_date").isin(date_list)), as_of, days)
     return keep.unionByName(fresh)
+
+
+def _refresh_sql() -> str:
+    from shoplens.plans.marts import DAILY_METRICS_SQL
+
+    return f"""
+WITH fresh AS ({DAILY_METRICS_SQL})
+SELECT * FROM kpi_store WHERE dt NOT BETWEEN DATE '2026-03-25' AND DATE '2026-03-31'
+UNION ALL
+SELECT * FROM fresh WHERE dt BETWEEN DATE '2026-03-25' AND DATE '2026-03-31'"""
+
+
+def _upsert_sql() -> str:
+    from shoplens.plans.quality import STATUS_SNAPSHOT_SQL
+
+    return f"""
+WITH snap AS ({STATUS_SNAPSHOT_SQL})
+SELECT * FROM status_history WHERE check_ts <> TIMESTAMPTZ '2026-03-31 23:30:00+00'
+UNION ALL
+SELECT *, TIMESTAMPTZ '2026-03-31 23:30:00+00' AS written_at FROM snap"""
+
+
+# DuckDB SQL stating the stored daily metrics after refreshing 2026-03-25 ..
+# 2026-03-31 of the stored KPI table, and the history after an upsert.
+REFRESH_WINDOW_SQL = _refresh_sql()
+UPSERT_SNAPSHOTS_SQL = _upsert_sql()
