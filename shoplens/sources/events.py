@@ -20,7 +20,8 @@ def read_events(spark: SparkSession, *paths: str) -> DataFrame:
     existing = [p for p in paths if path_exists(spark, p)]
     if not existing:
         return spark.createDataFrame([], S.RAW_EVENTS)
-    return spark.read.schema(S.RAW_EVENTS).parquet(*existing)
+    # Append folders hold one subfolder per write; read them all.
+    return spark.read.schema(S.RAW_EVENTS).option("recursiveFileLookup", "true").parquet(*existing)
 
 
 def read_laid_out_events(spark: SparkSession, path: str) -> DataFrame:
