@@ -46,9 +46,14 @@ def _stored(df: DataFrame, name: str, partition_by: list[str] | None = None) ->
 
 
 def contract_layers(spark: SparkSession, tables_dir: str, as_of=S.DEFAULT_AS_OF) -> dict[str, DataFrame]:
-    """Every layer a contract rule can name, computed from the log at ``as_of``."""
+    """Every layer a contract rule can name, computed from the log at ``as_of``.
+
+    The staged layer is stored once (partitioned by date) and read back, so
+    the five layers built on it do not each restage the log.
+    """
     raw = _raw(spark, tables_dir)
-    staged = staging.stage_events(raw)
+    staged = _stored(staging.stage_events(raw), "staged", partition_by=["event_date"]).select(
+        *S.STAGED_COLUMNS)
     return {
         "raw": raw,
         "staged": staged,
