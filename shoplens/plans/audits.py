@@ -19,6 +19,7 @@ from shoplens.plans.staging import (
     EVENT_KEY,
     STAGED_EVENTS_CTE,
     WINNER_ORDER,
+    clean_columns,
     clean_events,
     stage_events,
     trailing_days,
@@ -47,26 +48,21 @@ def raw_defects_daily(raw: DataFrame) -> DataFrame:
 def staging_loss_daily(raw: DataFrame) -> DataFrame:
     """Per UTC day: raw rows, rows dropped as incomplete, duplicates removed, rows kept.
 
-    Ranks every complete row within its event key in one shuffle and counts
-    the losers, so ``raw_rows = dropped_incomplete + duplicates_removed + staged_rows``
-    holds by construction.
+    One scan and one shuffle: every row is ranked within its event key (the
+    incomplete flag is part of the key, so incomplete rows never rank against
+    complete ones), then a single aggregate per day splits the rows, and
+    ``raw_rows = dropped_incomplete + duplicates_removed + staged_rows`` holds
+    by construction.
     """
     incomplete = F.col("user_id").isNull() | F.col("event_name").isNull()
-    flagged = raw.withColumn("dt", C.utc_date("event_time")).withColumn("incomplete", incomplete)
-    complete = clean_events(raw).withColumn("dt", F.col("event_date"))
-    ranked = complete.withColumn("rn", rank_within_key(("event_date",) + EVENT_KEY, WINNER_ORDER))
-    kept = ranked.groupBy("dt").agg(
-        C.count_where(F.col("rn") > 1).alias("duplicates_removed"),
-        C.count_where(F.col("rn") == 1).alias("staged_rows"),
-    )
-    totals = flagged.groupBy("dt").agg(
+    rows = clean_columns(raw.withColumn("incomplete", incomplete))
+    ranked = rows.withColumn("rn", rank_within_key(("incomplete", "event_date") + EVENT_KEY, WINNER_ORDER))
+    complete = ~F.col("incomplete")
+    return ranked.groupBy(F.col("event_date").alias("dt")).agg(
         F.count(F.lit(1)).alias("raw_rows"),
         C.count_where(F.col("incomplete")).alias("dropped_incomplete"),
-    )
-    return totals.join(kept, "dt", "left").select(
-        "dt", "raw_rows", "dropped_incomplete",
-        F.coalesce("duplicates_removed", F.lit(0)).alias("duplicates_removed"),
-        F.coalesce("staged_rows", F.lit(0)).alias("staged_rows"),
+        C.count_where(complete & (F.col("rn") > 1)).alias("duplicates_removed"),
+        C.count_where(complete & (F.col("rn") == 1)).alias("staged_rows"),
     )
 
 

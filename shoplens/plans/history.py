@@ -79,21 +79,38 @@ def snapshot_audit(staged: DataFrame, history: DataFrame,
     )
 
 
+def first_tick_after_day(ticks: DataFrame) -> DataFrame:
+    """``(day, first_as_of)``: the earliest tick on a later UTC date, for every day the schedule spans.
+
+    Built from the tick table alone (a few hundred days at most), so the
+    staged rows can be matched to it in the same pass that aggregates them.
+    Days before the first tick share the first tick's row through ``day_bucket``.
+    """
+    t = ticks.select("as_of", C.utc_date("as_of").alias("tick_day")).distinct()
+    span = t.agg(F.min("tick_day").alias("lo"), F.max("tick_day").alias("hi"))
+    days = span.select(F.explode(F.sequence(F.date_sub("lo", 1), F.date_sub("hi", 1))).alias("day"))
+    return (days.join(t, F.col("tick_day") > F.col("day"))
+            .groupBy("day").agg(F.min("as_of").alias("first_as_of")))
+
+
+def day_bucket(day_col: str, ticks: DataFrame) -> F.Column:
+    """Clamp a day to the schedule's first mapped day (the day before the first tick)."""
+    first = ticks.select(F.date_sub(F.min(C.utc_date("as_of")), 1)).scalar()
+    return F.greatest(F.col(day_col), first)
+
+
 def late_data_restatement(staged: DataFrame, ticks: DataFrame) -> DataFrame:
     """Per day: dau, orders and revenue at the first refresh after the day closed, and now.
 
-    Two-level aggregation: per ``(dt, user)`` the earliest load time and the
-    purchase totals split at that day's first tick, then per day.  The day to
-    first-tick map is a join of two tiny tables (days present x ticks).
+    One pass over the staged rows: each row is matched to its day's first
+    tick by an equi-join on the (clamped) day against a table built from the
+    ticks alone, then aggregated in two levels, ``(dt, user)`` then ``dt``.
     """
-    t = ticks.select("as_of").distinct()
-    days = staged.select(F.col("event_date").alias("dt")).distinct()
-    first = (days.join(t, C.utc_date("as_of") > F.col("dt"))
-             .groupBy("dt").agg(F.min("as_of").alias("first_as_of")))
-    rows = staged.join(first, staged["event_date"] == first["dt"])
+    mapping = first_tick_after_day(ticks)
+    rows = staged.withColumn("day", day_bucket("event_date", ticks)).join(mapping, "day")
     seen = F.col("ingested_at") <= F.col("first_as_of")
     purchase = F.col("event_name") == "purchase"
-    per_user = rows.groupBy("dt", "first_as_of", "user_id").agg(
+    per_user = rows.groupBy(F.col("event_date").alias("dt"), "first_as_of", "user_id").agg(
         F.min("ingested_at").alias("u_first"),
         C.count_where(purchase & seen).alias("o_first"),
         C.count_where(purchase).alias("o_final"),

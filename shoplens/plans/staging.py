@@ -40,7 +40,12 @@ def with_event_date(df: DataFrame) -> DataFrame:
 
 def clean_events(raw: DataFrame) -> DataFrame:
     """Complete rows with cleaned values and the event-key helper columns."""
-    df = with_event_date(drop_incomplete(raw))
+    return clean_columns(drop_incomplete(raw))
+
+
+def clean_columns(raw: DataFrame) -> DataFrame:
+    """Cleaned values, ``event_date`` and the event-key helper columns, on every row given."""
+    df = with_event_date(raw)
     cleaned = {
         "session_id": C.clean_session_id("session_id"),
         "event_name": C.normalize_event_name("event_name"),
