@@ -123,7 +123,7 @@ def stream_marts(stream: DataFrame, base_log: Sequence[str], append_dir: str, ou
     return _run(stream.writeStream.foreachBatch(each), checkpoint, available_now)
 
 
-def stream_health(ticks: DataFrame, log_paths: Sequence[str], out_path: str, checkpoint: str,
+def stream_health(ticks: DataFrame, staged_path: str, out_path: str, checkpoint: str,
                   available_now: bool = True):
     """Upsert one health snapshot per arriving clock tick, by check_ts.
 
@@ -131,12 +131,14 @@ def stream_health(ticks: DataFrame, log_paths: Sequence[str], out_path: str, che
     rows: a file of the refresh schedule, or a ``rate`` source mapped to
     clock values in production.  Driving the snapshots from the clock rather
     than from arriving events means a silent producer still yields failing
-    snapshots.  Each tick sees the log rows loaded at or before its as_of.
+    snapshots.  The staged rows come from the date-partitioned staged table
+    that ``stream_marts`` keeps current, so a tick never restages the log;
+    each tick counts the staged rows loaded at or before its as_of.
     """
     def each(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
         t = distinct_ticks(batch).select("as_of", "freshness_minutes").checkpoint(eager=True)
-        staged = stage_events(E.read_events(spark, *log_paths))
+        staged = incremental.read_staged_table(spark, staged_path)
         snaps = snapshots_at_ticks(staged, t)
         store.upsert_by_key(snaps.checkpoint(eager=True), out_path, ["check_ts"])
 
