@@ -65,6 +65,7 @@ CASES = {
     "layout_log": (jobs.layout_log_job, incremental.LAYOUT_LOG_SQL),
     "refresh_window": (jobs.refresh_window_job, refresh.REFRESH_WINDOW_SQL),
     "upsert_snapshots": (jobs.upsert_snapshots_job, refresh.UPSERT_SNAPSHOTS_SQL),
+    "run_contracts": (jobs.run_contracts_job, refresh.RUN_CONTRACTS_SQL),
 }
 
 
