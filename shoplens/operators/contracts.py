@@ -67,7 +67,11 @@ def load_rules(rules: DataFrame) -> list[Rule]:
 
 
 def not_accepted(col: str, accepted: Sequence[str]) -> Column:
-    """Non-null value outside the accepted list, compared exactly."""
+    """Non-null value outside the accepted list, compared exactly.
+
+    A rule without a list accepts nothing, so a misconfigured rule fails
+    loudly instead of passing silently.
+    """
     return F.col(col).isNotNull() & ~F.col(col).isin(list(accepted))
 
 

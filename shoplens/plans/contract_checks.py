@@ -93,5 +93,5 @@ FROM contract_rules r JOIN event_log e
      OR (r.column_name = 'user_id' AND e.user_id IS NULL)
      OR (r.column_name = 'event_name' AND e.event_name IS NULL)))
   OR (r.check_kind = 'accepted_values' AND r.column_name = 'event_name'
-      AND e.event_name IS NOT NULL AND NOT list_contains(r.accepted, e.event_name))
+      AND e.event_name IS NOT NULL AND NOT coalesce(list_contains(r.accepted, e.event_name), false))
 WHERE r.layer = 'raw' AND r.store_failures"""

@@ -141,7 +141,7 @@ def _contracts_sql() -> str:
   WHEN 'unique' THEN (SELECT count(*) FROM (SELECT {c} FROM l_{layer} WHERE {c} IS NOT NULL
                                              GROUP BY {c} HAVING count(*) > 1))
   ELSE (SELECT count(DISTINCT CAST({c} AS VARCHAR)) FROM l_{layer}
-        WHERE {c} IS NOT NULL AND NOT list_contains(r.accepted, CAST({c} AS VARCHAR))) END AS failures
+        WHERE {c} IS NOT NULL AND NOT coalesce(list_contains(r.accepted, CAST({c} AS VARCHAR)), false)) END AS failures
 FROM contract_rules r WHERE r.layer = '{layer}' AND r.column_name = '{c}'""")
     union = "\nUNION ALL\n".join(parts)
     return f"""WITH {ctes},
