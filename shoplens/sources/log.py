@@ -15,7 +15,6 @@ from shoplens.functions.cleaning import utc_date
 from shoplens.operators.ids import assign_ids
 
 
-
 def producer_order() -> list[Column]:
     """Arrival order of producer rows: send time, then event time with missing times first."""
     return [F.col("sent_at").asc_nulls_first(), F.col("event_time").asc_nulls_first()]
@@ -99,7 +98,8 @@ def layout_events(raw: DataFrame, path: str) -> None:
     user with a huge share of the rows is split by time across tasks.
     """
     keyed = raw.withColumn("event_date", utc_date("event_time"))
-    n = max(1, raw.rdd.getNumPartitions())
-    (keyed.repartitionByRange(n, "event_date", "user_id", "event_time")
+    # The number of ranges follows spark.sql.shuffle.partitions; adaptive
+    # execution merges ranges that turn out small.
+    (keyed.repartitionByRange("event_date", "user_id", "event_time")
      .sortWithinPartitions("event_date", "user_id", "event_time")
      .write.mode("overwrite").partitionBy("event_date").parquet(path))
