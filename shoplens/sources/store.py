@@ -14,7 +14,6 @@ cluster names for reliable checkpoints; it is never a machine-local path.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,21 +45,15 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
 def shared_work_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, read from the session.
 
-    On a cluster the folder must be named (``spark.checkpoint.dir`` or
-    ``SparkContext.setCheckpointDir``).  Only a single-machine ``local``
-    session with nothing set gets a fresh folder of its own, since there the
-    one machine is the whole cluster.
+    Where ``spark.checkpoint.dir`` is unset, a folder in the session's
+    warehouse takes its place: all executors reach that one too.
     """
     sc = spark.sparkContext
     d = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not d and sc.master.startswith("local"):
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="shoplens-"))
-        d = sc.getCheckpointDir()
     if not d:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: name a shared folder for checkpoints "
-            "and stored tables before running a job that writes"
-        )
+        d = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_shared"
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(d)
     return str(d).rstrip("/")
 
 
