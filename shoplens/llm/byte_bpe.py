@@ -22,39 +22,29 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from shoplens.llm.memo import Memo
+
 #: How a text is split before merging; no token crosses a piece.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 RANKS_FILE = "byte_bpe_50k.tiktoken"
-#: Words whose ids a Python worker remembers; beyond that it starts afresh.
-REMEMBERED = 300_000
-
-
-class _Remembered(dict):
-    """A bounded memo of ``make(key)``."""
+#: Words, and pairs of tokens, that a Python worker remembers.
+REMEMBERED = 120_000
 
-    def __init__(self, make, most: int = REMEMBERED):
-        super().__init__()
-        self._make, self._most = make, most
 
-    def __missing__(self, key):
-        if len(self) >= self._most:
-            self.clear()
-        value = self[key] = self._make(key)
-        return value
+def read_ranks(path: str) -> dict[str, int]:
+    """Tokens, their bytes as Latin-1 characters, with their merge ranks."""
+    with open(path, "rb") as lines:
+        return {base64.b64decode(token).decode("latin-1"): int(rank) for token, rank in map(bytes.split, lines)}
 
 
 class ByteBpe:
-    """A vocabulary of byte strings with merge ranks."""
-
-    def __init__(self, ranks_path: str, split: str = SPLIT):
-        self.ranks: dict[str, int] = {}
-        with open(ranks_path, "rb") as lines:
-            for line in lines:
-                token, rank = line.split()
-                self.ranks[base64.b64decode(token).decode("latin-1")] = int(rank)
+    """Encodes texts with a vocabulary of byte strings and their merge ranks."""
+
+    def __init__(self, ranks: dict[str, int], split: str = SPLIT):
+        self.ranks = ranks
         self.token = {rank: token for token, rank in self.ranks.items()}
         self._split = regex.compile(split)
-        self._fits = _Remembered(lambda pair: self._stay_apart(*pair))
+        self._fits = Memo(lambda pair: self._stay_apart(*pair), REMEMBERED)
         self._halves: dict[int, tuple[int, int]] = {}  # the last merge that makes a token
         self._automaton = ahocorasick.Automaton()
         for token, rank in self.ranks.items():
@@ -70,11 +60,9 @@ class ByteBpe:
         for token, rank in self.ranks.items():
             heads = (token[:n] for n in range(len(token) - 1, 0, -1))
             self._shorter[rank] = next((self.ranks[h] for h in heads if h in self._automaton), -1)
-        self._piece = _Remembered(self._encode_piece)
-        self._after_space = _Remembered(lambda word: self._pieces(" " + word))
-        self._at_start = _Remembered(self._pieces)
-        self._ends = np.cumsum([0, *self._size])
-        self._bytes = np.frombuffer("".join(self.token.get(i, "") for i in range(most + 1)).encode("latin-1"), np.uint8)
+        self._piece = Memo(self._encode_piece, REMEMBERED)
+        self._after_space = Memo(lambda word: self._pieces(" " + word), REMEMBERED)
+        self._at_start = Memo(self._pieces, REMEMBERED)
 
     def _last_merge(self, token: str) -> list[int]:
         """The parts of a token before its last merge: one for a byte, over two if merging gets stuck."""
@@ -150,6 +138,16 @@ class ByteBpe:
             out += [newline, self._at_start[first], *map(self._after_space.__getitem__, rest)]
         return b"".join(out[1:])
 
+
+class TokenBytes:
+    """The bytes of every token, end to end."""
+
+    def __init__(self, ranks: dict[str, int]):
+        token = {rank: token for token, rank in ranks.items()}
+        listed = [token.get(rank, "") for rank in range(max(token) + 1)]
+        self._ends = np.cumsum([0, *map(len, listed)])
+        self._bytes = np.frombuffer("".join(listed).encode("latin-1"), np.uint8)
+
     def decode(self, ids: np.ndarray) -> bytes:
         starts, ends = self._ends[ids], self._ends[ids + 1]
         sizes = ends - starts
@@ -158,9 +156,14 @@ class ByteBpe:
         return self._bytes[np.arange(total) + np.repeat(starts - (done - sizes), sizes)].tobytes()
 
 
-@lru_cache(maxsize=2)
-def _loaded(ranks_path: str) -> ByteBpe:
-    return ByteBpe(ranks_path)
+@lru_cache(maxsize=1)
+def _encoder(ranks_path: str) -> ByteBpe:
+    return ByteBpe(read_ranks(ranks_path))
+
+
+@lru_cache(maxsize=1)
+def _decoder(ranks_path: str) -> TokenBytes:
+    return TokenBytes(read_ranks(ranks_path))
 
 
 def _path(ranks_path: str | None) -> str:
@@ -176,7 +179,7 @@ def encode(text: Column, ranks_path: str | None = None) -> Column:
 
     @F.arrow_udf("array<int>")
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        bpe = _loaded(_path(ranks_path))
+        bpe = _encoder(_path(ranks_path))
         for texts in batches:
             ids = [bpe.encode(t.as_py() or "") for t in texts]
             ends = np.cumsum([0, *map(len, ids)]) // 4
@@ -190,8 +193,8 @@ def decode(ids: Column, ranks_path: str | None = None) -> Column:
 
     @F.arrow_udf("binary")
     def token_bytes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        bpe = _loaded(_path(ranks_path))
+        tokens = _decoder(_path(ranks_path))
         for lists in batches:
-            yield pa.array([bpe.decode(x.values.to_numpy()) if x.is_valid else b"" for x in lists], pa.binary())
+            yield pa.array([tokens.decode(x.values.to_numpy()) if x.is_valid else b"" for x in lists], pa.binary())
 
     return token_bytes(ids)
