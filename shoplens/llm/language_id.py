@@ -19,10 +19,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Presence is recorded in this many hashed n-gram slots.
-SLOTS = 1 << 15
+SLOT_BITS = 14
+SLOTS = 1 << SLOT_BITS
 LENGTHS = (2, 3, 4)
 #: Labelled documents to learn from and landmarks, per language.
-SAMPLE, LANDMARKS = 400, 60
+SAMPLE, LANDMARKS = 250, 50
 RIDGE = 1e-3
 UNKNOWN = "und"
 _BATCH = 128
@@ -38,7 +39,7 @@ def presence(text: str) -> np.ndarray:
             break
         grams = (grams[:-1] << np.uint32(8)) | data[n - 1:]
         if n in LENGTHS:
-            found[((grams + np.uint32(n)) * np.uint32(2654435761)) >> np.uint32(17)] = True
+            found[((grams + np.uint32(n)) * np.uint32(2654435761)) >> np.uint32(32 - SLOT_BITS)] = True
     return found
 
 
@@ -55,8 +56,12 @@ class LanguageModel:
 
 
 def train(texts: np.ndarray, labels: list[str], landmarks: np.ndarray) -> LanguageModel:
-    """Kernel ridge regression of presence rows, with ``landmarks`` (a mask of rows) for the Nystroem features."""
-    unit = texts / np.sqrt(np.maximum(texts.sum(axis=1, keepdims=True), 1))
+    """Kernel ridge regression of presence rows, with ``landmarks`` (a mask of rows) for the Nystroem features.
+
+    ``texts`` is scaled in place.
+    """
+    unit = texts
+    unit /= np.sqrt(np.maximum(texts.sum(axis=1, keepdims=True), 1))
     chosen = unit[landmarks]
     values, vectors = np.linalg.eigh(chosen @ chosen.T)
     root = vectors / np.sqrt(np.maximum(values, 1e-6 * values.max()))
@@ -90,7 +95,7 @@ def fit(labelled: DataFrame, sample: int = SAMPLE, landmarks: int = LANDMARKS) -
     rows = sorted(chosen.mapInArrow(bits, "rank int, lang string, bits binary").collect(), key=lambda r: (r["lang"], r["rank"]))
     if not rows:
         return None
-    texts = np.array([np.unpackbits(np.frombuffer(r["bits"], np.uint8)) for r in rows], np.float32)
+    texts = np.unpackbits(np.frombuffer(b"".join(r["bits"] for r in rows), np.uint8)).reshape(len(rows), SLOTS).astype(np.float32)
     return train(texts, [r["lang"] for r in rows], np.array([r["rank"] <= landmarks for r in rows]))
 
 
