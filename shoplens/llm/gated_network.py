@@ -75,6 +75,11 @@ def _log_softmax(x: np.ndarray) -> np.ndarray:
     return x - np.log(np.exp(x).sum(axis=1, keepdims=True))
 
 
+def _softmax(x: np.ndarray) -> np.ndarray:
+    x = np.exp(x - x.max(axis=1, keepdims=True))
+    return x / x.sum(axis=1, keepdims=True)
+
+
 def _forward(w: Weights, inputs: np.ndarray, starts: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, list[tuple]]:
     """States after each step of a window, and what the way back needs."""
     states, kept, n = [], [], HIDDEN
@@ -129,14 +134,14 @@ def _gradient(w: Weights, inputs: np.ndarray, starts: np.ndarray, ids: np.ndarra
     scale = np.float32(1 / max(1, real.sum()))
     groups, rows = np.where(real, ids // CLASSES, -1), np.arange(len(ids))
     grad = {k: np.zeros_like(v) for k, v in w.items()}
-    d = np.exp(_log_softmax(flat @ w["class"] + w["class_bias"]))
+    d = _softmax(flat @ w["class"] + w["class_bias"])
     d[rows, groups] -= 1
     d *= real[:, None] * scale
     grad["class"], grad["class_bias"] = flat.T @ d, d.sum(axis=0)
     up = d @ w["class"].T
     for c in np.unique(groups[real]):
         at = np.flatnonzero(groups == c)
-        d = np.exp(_log_softmax(flat[at] @ w["word"][c] + w["word_bias"][c]))
+        d = _softmax(flat[at] @ w["word"][c] + w["word_bias"][c])
         d[np.arange(len(at)), ids[at] % CLASSES] -= 1
         d *= scale
         grad["word"][c], grad["word_bias"][c] = flat[at].T @ d, d.sum(axis=0)
@@ -152,8 +157,9 @@ def _gradient(w: Weights, inputs: np.ndarray, starts: np.ndarray, ids: np.ndarra
         grad["state"] += before.T @ inner
         back = (dh * z + inner @ w["state"].T) * ~starts[t][:, None]
     through, x = through.reshape(-1, 3 * HIDDEN), inputs.ravel()
-    for k in range(3 * HIDDEN):
-        grad["input"][:, k] = np.bincount(x, through[:, k], WORDS + 1)
+    order = np.argsort(x, kind="stable")
+    words, first = np.unique(x[order], return_index=True)
+    grad["input"][words] = np.add.reduceat(through[order], first)
     return grad, states[-1]
 
 
