@@ -42,7 +42,7 @@ def _stored(df: DataFrame, name: str, partition_by: list[str] | None = None) ->
     spark = df.sparkSession
     path = f"{store.new_run_dir(spark, name)}/{name}"
     store.overwrite_table(df, path, partition_by=partition_by)
-    return store.read_table(spark, path)
+    return store.read_table(spark, path, df.schema)
 
 
 def contract_layers(spark: SparkSession, tables_dir: str, as_of=S.DEFAULT_AS_OF) -> dict[str, DataFrame]:
@@ -320,7 +320,7 @@ def append_batches_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append all producer batches to a log made of the stored log plus a new append folder."""
     run = store.new_run_dir(spark, "append")
     base = E.table_path(tables_dir, "event_log")
-    log = E.read_events(spark, base, f"{run}/log_appends")
+    log = E.read_events(spark, base, appended=[f"{run}/log_appends"])
     L.append_events(_batches(spark, tables_dir), log, f"{run}/log_appends", f"{run}/rejected")
     return E.read_events(spark, f"{run}/log_appends")
 
@@ -340,7 +340,7 @@ def append_batches_once_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = store.new_run_dir(spark, "append_once")
     base = E.table_path(tables_dir, "event_log")
     for _ in range(2):
-        log = E.read_events(spark, base, f"{run}/log_appends")
+        log = E.read_events(spark, base, appended=[f"{run}/log_appends"])
         append_batches_once(_batches(spark, tables_dir), log, f"{run}/log_appends", f"{run}/batch_ledger")
     return E.read_events(spark, f"{run}/log_appends")
 
@@ -380,8 +380,8 @@ def merge_staged_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stage the log into a date-partitioned table, append the batches, merge the new rows in."""
     run = store.new_run_dir(spark, "merge_staged")
     staged_path = f"{run}/staged"
-    _staged(spark, tables_dir).write.mode("overwrite").partitionBy("event_date").parquet(staged_path)
-    log = E.read_events(spark, E.table_path(tables_dir, "event_log"), f"{run}/log_appends")
+    incremental.write_date_partitions(_staged(spark, tables_dir), staged_path)
+    log = E.read_events(spark, E.table_path(tables_dir, "event_log"), appended=[f"{run}/log_appends"])
     new_rows = L.append_events(_batches(spark, tables_dir), log, f"{run}/log_appends")
     rows, _ = incremental.merge_staged(incremental.read_staged_table(spark, staged_path), new_rows)
     incremental.write_date_partitions(rows, staged_path)
@@ -396,4 +396,4 @@ def publish_staged_view_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = E.table_path(tables_dir, "event_log")
     incremental.publish_staged_view(spark, [base, appends], STAGED_VIEW)
     L.append_events(_batches(spark, tables_dir), E.read_events(spark, base, appends), appends)
-    return spark.table(STAGED_VIEW)
+    return incremental.refresh_staged_view(spark, STAGED_VIEW)

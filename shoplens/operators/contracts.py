@@ -23,9 +23,6 @@ NOT_NULL = "not_null"
 UNIQUE = "unique"
 ACCEPTED_VALUES = "accepted_values"
 
-# Upper bound on the number of rules read to the driver; rules are configuration.
-MAX_RULES = 10_000
-
 REPORT = T.StructType(
     [
         T.StructField("rule_id", T.LongType()),
@@ -49,10 +46,8 @@ class Rule:
 
 
 def load_rules(rules: DataFrame) -> list[Rule]:
-    """Read the rule table (configuration, size-checked) into Rule objects."""
-    rows = rules.limit(MAX_RULES + 1).collect()
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"more than {MAX_RULES} contract rules")
+    """Read the rule table, which people write and which doesn't grow with the data, into Rule objects."""
+    rows = rules.collect()
     return [
         Rule(
             int(r["rule_id"]),
@@ -96,12 +91,15 @@ def check_accepted_values(df: DataFrame, col: str, accepted: Sequence[str]) -> D
 
 
 def offending_rows(df: DataFrame, rule: Rule) -> DataFrame:
-    """Rows of ``df`` that break a not-null or accepted-values rule."""
+    """Rows of ``df`` that break a rule; for a unique rule, all rows whose value repeats."""
     if rule.check_kind == NOT_NULL:
         return check_not_null(df, rule.column_name)
     if rule.check_kind == ACCEPTED_VALUES:
         return df.where(not_accepted(rule.column_name, rule.accepted or ()))
-    raise ValueError(f"rule {rule.rule_id}: offending rows are defined for not_null and accepted_values only")
+    if rule.check_kind == UNIQUE:
+        repeated = df.groupBy(rule.column_name).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+        return df.join(repeated.select(rule.column_name), rule.column_name, "left_semi")
+    raise ValueError(f"rule {rule.rule_id}: unknown check kind {rule.check_kind!r}")
 
 
 def _failure_expr(rule: Rule) -> Column:

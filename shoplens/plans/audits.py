@@ -14,10 +14,8 @@ from pyspark.sql import functions as F
 
 from shoplens.functions import cleaning as C
 from shoplens.operators.dedup import rank_within_key
-from shoplens.plans.marts import _WINDOW_SQL
 from shoplens.plans.staging import (
     EVENT_KEY,
-    STAGED_EVENTS_CTE,
     WINNER_ORDER,
     clean_columns,
     clean_events,
@@ -167,16 +165,6 @@ SELECT {_RAW_DT} AS dt, count(*) AS rows_total,
        count(*) FILTER (WHERE event_name IS NOT NULL AND event_name <> lower(trim(event_name, ' '))) AS unclean_name_cnt
 FROM event_log GROUP BY 1"""
 
-STAGING_LOSS_DAILY_SQL = "WITH" + STAGED_EVENTS_CTE + f""",
-r AS (
-  SELECT {_RAW_DT} AS dt, count(*) AS raw_rows,
-         count(*) FILTER (WHERE user_id IS NULL OR event_name IS NULL) AS dropped_incomplete
-  FROM event_log GROUP BY 1),
-s AS (SELECT event_date AS dt, count(*) AS staged_rows FROM staged GROUP BY 1)
-SELECT r.dt, raw_rows, dropped_incomplete,
-       raw_rows - dropped_incomplete - coalesce(staged_rows, 0) AS duplicates_removed,
-       coalesce(staged_rows, 0) AS staged_rows
-FROM r LEFT JOIN s USING (dt)"""
 
 QUARANTINE_INCOMPLETE_SQL = """
 SELECT event_id,
@@ -184,16 +172,6 @@ SELECT event_id,
                       CASE WHEN event_name IS NULL THEN 'event_name' END) AS missing
 FROM event_log WHERE user_id IS NULL OR event_name IS NULL"""
 
-DUPLICATE_EVENT_GROUPS_SQL = "WITH" + STAGED_EVENTS_CTE.replace(
-    "ingested_at, currency", "ingested_at, currency, price AS raw_price") + """,
-k AS (
-  SELECT user_id, coalesce(session_id, 'no_session') AS session_key, event_time, event_name,
-         coalesce(item_id, -1) AS item_key, event_id, ingested_at, raw_price
-  FROM staged_base)
-SELECT user_id, session_key, event_time, event_name, item_key, count(*) AS copies,
-       arg_min(event_id, (ingested_at, event_id)) AS kept_event_id,
-       (count(DISTINCT raw_price) + max(CASE WHEN raw_price IS NULL THEN 1 ELSE 0 END)) > 1 AS price_conflict
-FROM k GROUP BY ALL HAVING count(*) >= 2"""
 
 LATE_ROWS_DAILY_SQL = f"""
 SELECT {_RAW_DT} AS dt, count(*) AS rows_total,
@@ -218,9 +196,3 @@ INGEST_VOLUME_5M_SQL = """
 SELECT make_timestamp(epoch_us(ingested_at) - epoch_us(ingested_at) % 300000000) AS bucket_start,
        count(*) AS rows, count(DISTINCT user_id) AS users
 FROM event_log GROUP BY 1"""
-
-REVENUE_BY_CURRENCY_SQL = "WITH" + STAGED_EVENTS_CTE + """
-SELECT event_date AS dt, currency, count(*) AS orders,
-       CAST(coalesce(sum(price), 0) AS DECIMAL(14,2)) AS revenue
-FROM staged WHERE event_name = 'purchase' AND """ + _WINDOW_SQL + """
-GROUP BY 1, 2"""

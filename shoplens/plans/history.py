@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from shoplens.functions import cleaning as C
 from shoplens.operators.dedup import keep_first
 from shoplens.operators.ticks import distinct_ticks, snapshots_at_ticks
-from shoplens.plans.staging import STAGED_EVENTS_CTE
 from shoplens.schema import DEFAULT_FRESHNESS_MINUTES
 
 GAP_SECONDS = 600
@@ -144,42 +143,6 @@ def tick_window_sizes(staged: DataFrame, ticks: DataFrame) -> DataFrame:
     )
 
 
-# DuckDB SQL stating the history queries.  ``snapshots_sql`` takes a query
-# yielding (as_of, freshness_minutes) ticks and counts the staged rows each
-# tick could see directly, one tick at a time.
-def snapshots_sql(ticks_sql: str) -> str:
-    return "WITH" + STAGED_EVENTS_CTE + f""",
-ticks AS ({ticks_sql}),
-snap AS (
-  SELECT t.as_of AS check_ts,
-    (SELECT count(*) FROM staged s WHERE s.ingested_at <= t.as_of
-       AND s.event_time >= t.as_of - to_minutes(CAST(t.freshness_minutes AS BIGINT))) AS events_last_10m,
-    (SELECT count(*) FROM staged s WHERE s.ingested_at <= t.as_of
-       AND s.event_name NOT IN ('view', 'click', 'add_to_cart', 'purchase', 'signup')) AS invalid_event_name_cnt,
-    (SELECT count(*) FROM staged s WHERE s.ingested_at <= t.as_of
-       AND s.event_name = 'purchase' AND s.price IS NULL) AS purchase_without_price_cnt,
-    (SELECT count(*) FROM staged s WHERE s.ingested_at <= t.as_of AND s.price < 0) AS negative_price_cnt
-  FROM ticks t)"""
-
-
-_BACKFILL_TICKS_SQL = """
-  SELECT as_of, freshness_minutes FROM (
-    SELECT *, row_number() OVER (PARTITION BY as_of ORDER BY tick_id) AS rn FROM refresh_ticks) WHERE rn = 1"""
-
-_VERDICT_SQL = "(events_last_10m > 0 AND invalid_event_name_cnt = 0 AND negative_price_cnt = 0)"
-
-SNAPSHOT_BACKFILL_SQL = snapshots_sql(_BACKFILL_TICKS_SQL) + f"""
-SELECT check_ts, events_last_10m, invalid_event_name_cnt, purchase_without_price_cnt, negative_price_cnt,
-       {_VERDICT_SQL} AS overall_pass
-FROM snap"""
-
-BACKFILL_ALERT_TRANSITIONS_SQL = snapshots_sql(_BACKFILL_TICKS_SQL) + f""",
-v AS (SELECT *, {_VERDICT_SQL} AS overall_pass FROM snap),
-l AS (SELECT *, lag(check_ts) OVER (ORDER BY check_ts) AS prev_check_ts,
-             lag(overall_pass) OVER (ORDER BY check_ts) AS prev_pass FROM v)
-SELECT check_ts, prev_check_ts, events_last_10m, invalid_event_name_cnt, negative_price_cnt
-FROM l WHERE NOT overall_pass AND prev_pass"""
-
 _LAST_WRITTEN_SQL = """
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY check_ts ORDER BY written_at DESC, events_last_10m DESC,
@@ -203,39 +166,3 @@ WITH t AS (SELECT DISTINCT check_ts FROM status_history WHERE check_ts IS NOT NU
 p AS (SELECT lag(check_ts) OVER (ORDER BY check_ts) AS gap_start, check_ts AS gap_end FROM t)
 SELECT gap_start, gap_end, (epoch_us(gap_end) - epoch_us(gap_start)) / 1000000.0 AS gap_seconds
 FROM p WHERE gap_start IS NOT NULL AND epoch_us(gap_end) - epoch_us(gap_start) > 600000000"""
-
-SNAPSHOT_AUDIT_SQL = snapshots_sql(
-    "SELECT DISTINCT check_ts AS as_of, 10 AS freshness_minutes FROM status_history") + f""",
-v AS (SELECT *, {_VERDICT_SQL} AS overall_pass FROM snap),
-d AS ({_LAST_WRITTEN_SQL})
-SELECT d.check_ts, d.events_last_10m AS stored_events_last_10m, v.events_last_10m AS log_events_last_10m,
-       d.invalid_event_name_cnt AS stored_invalid_event_name_cnt,
-       v.invalid_event_name_cnt AS log_invalid_event_name_cnt,
-       d.overall_pass AS stored_overall_pass, v.overall_pass AS log_overall_pass
-FROM d JOIN v ON d.check_ts = v.check_ts
-WHERE d.events_last_10m <> v.events_last_10m OR d.invalid_event_name_cnt <> v.invalid_event_name_cnt
-   OR d.purchase_without_price_cnt <> v.purchase_without_price_cnt
-   OR d.negative_price_cnt <> v.negative_price_cnt OR d.overall_pass <> v.overall_pass"""
-
-TICK_WINDOW_SIZES_SQL = "WITH" + STAGED_EVENTS_CTE + """
-SELECT t.tick_id, t.as_of, t.days_back,
-       count(s.event_date) AS staged_rows, count(DISTINCT s.event_date) AS window_days
-FROM refresh_ticks t LEFT JOIN staged s
-  ON s.event_date >= CAST(timezone('UTC', t.as_of) AS DATE) - t.days_back
-GROUP BY t.tick_id, t.as_of, t.days_back"""
-
-LATE_DATA_RESTATEMENT_SQL = "WITH" + STAGED_EVENTS_CTE + """,
-t AS (SELECT DISTINCT as_of FROM refresh_ticks),
-d AS (SELECT DISTINCT event_date AS dt FROM staged),
-f AS (SELECT dt, min(as_of) AS first_as_of FROM d JOIN t ON CAST(timezone('UTC', as_of) AS DATE) > dt
-      GROUP BY dt)
-SELECT f.dt, f.first_as_of,
-       count(DISTINCT s.user_id) FILTER (WHERE s.ingested_at <= f.first_as_of) AS first_dau,
-       count(DISTINCT s.user_id) AS final_dau,
-       count(*) FILTER (WHERE s.event_name = 'purchase' AND s.ingested_at <= f.first_as_of) AS first_orders,
-       count(*) FILTER (WHERE s.event_name = 'purchase') AS final_orders,
-       CAST(coalesce(sum(s.price) FILTER (WHERE s.event_name = 'purchase' AND s.ingested_at <= f.first_as_of), 0)
-            AS DECIMAL(14,2)) AS first_revenue,
-       CAST(coalesce(sum(s.price) FILTER (WHERE s.event_name = 'purchase'), 0) AS DECIMAL(14,2)) AS final_revenue
-FROM f JOIN staged s ON s.event_date = f.dt
-GROUP BY f.dt, f.first_as_of"""

@@ -27,13 +27,14 @@ def refresh_all(raw: DataFrame, rules: DataFrame, out_dir: str, as_of, days: int
     """Run one refresh cycle into ``out_dir``; returns ``(table_name, row_count)`` per stored table."""
     spark = raw.sparkSession
     out = out_dir.rstrip("/")
-    overwrite_table(stage_events(raw), f"{out}/staged", partition_by=["event_date"])
-    staged = read_table(spark, f"{out}/staged")
+    rows = stage_events(raw)
+    overwrite_table(rows, f"{out}/staged", partition_by=["event_date"])
+    staged = read_table(spark, f"{out}/staged", rows.schema)  # an empty log leaves no file to take it from
     overwrite_table(daily_metrics(staged, as_of, days), f"{out}/daily_metrics")
     overwrite_table(funnel_daily(staged, as_of, days), f"{out}/funnel_daily")
     overwrite_table(dq_daily(staged, as_of, days), f"{out}/dq_daily")
     upsert_by_key(status_snapshot(staged, as_of), f"{out}/status_snapshots", ["check_ts"])
-    stored = {name: read_table(spark, f"{out}/{name}") for name in STORED_TABLES}
+    stored = {name: staged if name == "staged" else read_table(spark, f"{out}/{name}") for name in STORED_TABLES}
     layers = dict(stored)
     layers["raw"] = raw
     run_and_store_contracts(layers, rules, out)
@@ -82,74 +83,3 @@ def refresh_window(
     keep = stored.where(~F.col("dt").isin(date_list))
     fresh = daily_metrics(staged.where(F.col("event_date").isin(date_list)), as_of, days)
     return keep.unionByName(fresh)
-
-
-def _refresh_sql() -> str:
-    from shoplens.plans.marts import DAILY_METRICS_SQL
-
-    return f"""
-WITH fresh AS ({DAILY_METRICS_SQL})
-SELECT * FROM kpi_store WHERE dt NOT BETWEEN DATE '2026-03-25' AND DATE '2026-03-31'
-UNION ALL
-SELECT * FROM fresh WHERE dt BETWEEN DATE '2026-03-25' AND DATE '2026-03-31'"""
-
-
-def _upsert_sql() -> str:
-    from shoplens.plans.quality import STATUS_SNAPSHOT_SQL
-
-    return f"""
-WITH snap AS ({STATUS_SNAPSHOT_SQL})
-SELECT * FROM status_history WHERE check_ts <> TIMESTAMPTZ '2026-03-31 23:30:00+00'
-UNION ALL
-SELECT *, TIMESTAMPTZ '2026-03-31 23:30:00+00' AS written_at FROM snap"""
-
-
-# DuckDB SQL stating the stored daily metrics after refreshing 2026-03-25 ..
-# 2026-03-31 of the stored KPI table, and the history after an upsert.
-REFRESH_WINDOW_SQL = _refresh_sql()
-UPSERT_SNAPSHOTS_SQL = _upsert_sql()
-
-
-def _contracts_sql() -> str:
-    from shoplens.plans.marts import DAILY_METRICS_SQL, FUNNEL_DAILY_SQL
-    from shoplens.plans.quality import DQ_DAILY_SQL, STATUS_SNAPSHOT_SQL
-    from shoplens.plans.staging import STAGE_EVENTS_SQL
-
-    layers = {
-        "raw": "SELECT * FROM event_log",
-        "staged": STAGE_EVENTS_SQL,
-        "daily_metrics": DAILY_METRICS_SQL,
-        "funnel_daily": FUNNEL_DAILY_SQL,
-        "dq_daily": DQ_DAILY_SQL,
-        "status_snapshots": STATUS_SNAPSHOT_SQL,
-    }
-    columns = {
-        "raw": ["event_time", "user_id", "event_name"],
-        "staged": ["event_time", "user_id", "event_name", "event_date", "platform"],
-        "daily_metrics": ["dt", "dau", "sessions", "orders", "revenue", "conversion_rate"],
-        "funnel_daily": ["dt", "users_view", "users_click", "users_cart", "users_purchase",
-                         "view_to_click", "click_to_cart", "cart_to_purchase"],
-        "dq_daily": ["dt", "rows_total", "day_pass"],
-        "status_snapshots": ["check_ts", "overall_pass", "events_last_10m"],
-    }
-    ctes = ",\n".join(f"l_{name} AS ({sql})" for name, sql in layers.items())
-    parts = []
-    for layer, cols in columns.items():
-        for c in cols:
-            parts.append(f"""SELECT r.rule_id, CASE r.check_kind
-  WHEN 'not_null' THEN (SELECT count(*) FROM l_{layer} WHERE {c} IS NULL)
-  WHEN 'unique' THEN (SELECT count(*) FROM (SELECT {c} FROM l_{layer} WHERE {c} IS NOT NULL
-                                             GROUP BY {c} HAVING count(*) > 1))
-  ELSE (SELECT count(DISTINCT CAST({c} AS VARCHAR)) FROM l_{layer}
-        WHERE {c} IS NOT NULL AND NOT coalesce(list_contains(r.accepted, CAST({c} AS VARCHAR)), false)) END AS failures
-FROM contract_rules r WHERE r.layer = '{layer}' AND r.column_name = '{c}'""")
-    union = "\nUNION ALL\n".join(parts)
-    return f"""WITH {ctes},
-f AS ({union})
-SELECT r.rule_id, r.layer, r.column_name, r.check_kind, f.failures, f.failures = 0 AS passed
-FROM contract_rules r JOIN f USING (rule_id)"""
-
-
-# DuckDB SQL stating the contract report at the default clock value: every
-# rule of the rule table with its failure count on its layer.
-RUN_CONTRACTS_SQL = _contracts_sql()

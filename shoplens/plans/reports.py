@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions import cleaning as C
-from shoplens.plans.marts import DAILY_KPIS_CTE, STAGED_EVENTS_CTE
 from shoplens.schema import FUNNEL_STEPS, KPI_COLUMNS, UNKNOWN
 
 
@@ -120,90 +119,5 @@ def kpi_store_drift(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     )
 
 
-# DuckDB SQL stating the dashboard datasets at the default clock value and window.
-LATEST_DAY_KPIS_SQL = "WITH" + STAGED_EVENTS_CTE + "," + DAILY_KPIS_CTE + """
-SELECT dt, dau, sessions, orders, revenue,
-       CASE WHEN sessions > 0 THEN CAST(CAST((2 * orders * 1000000 + sessions) // (2 * sessions) AS DECIMAL(18,0))
-            * 0.000001 AS DECIMAL(10,6)) ELSE CAST(0 AS DECIMAL(10,6)) END AS conversion_rate
-FROM kpis ORDER BY dt DESC LIMIT 1"""
-
 LATEST_SNAPSHOTS_SQL = """
 SELECT * FROM status_history ORDER BY check_ts DESC, written_at DESC LIMIT 5"""
-
-DQ_DRILLDOWN_SQL = "WITH" + STAGED_EVENTS_CTE + """,
-c AS (SELECT source, count(*) AS rows FROM staged WHERE platform = 'unknown' GROUP BY source)
-SELECT CAST(row_number() OVER (ORDER BY rows DESC, source) AS INTEGER) AS rank, source, rows
-FROM c ORDER BY rows DESC, source LIMIT 10"""
-
-REFRESH_LAG_SQL = "WITH" + STAGED_EVENTS_CTE + """,
-m AS (SELECT max(event_date) AS newest_dt FROM staged WHERE event_date >= DATE '2026-03-31' - 30),
-n AS (SELECT max(ingested_at) AS newest_ingested_at FROM event_log)
-SELECT newest_ingested_at, newest_dt,
-       CAST(CAST(timezone('UTC', newest_ingested_at) AS DATE) - newest_dt AS INTEGER) AS lag_days
-FROM n, m"""
-
-_METRICS_CTE = "WITH" + STAGED_EVENTS_CTE + "," + DAILY_KPIS_CTE + """,
-m AS (
-  SELECT dt, dau, sessions, orders, revenue,
-         CASE WHEN sessions > 0 THEN CAST(CAST((2 * orders * 1000000 + sessions) // (2 * sessions) AS DECIMAL(18,0))
-              * 0.000001 AS DECIMAL(10,6)) ELSE CAST(0 AS DECIMAL(10,6)) END AS conversion_rate
-  FROM kpis)"""
-
-KPI_TREND_SQL = _METRICS_CTE + """
-SELECT dt, 'dau' AS metric, CAST(dau AS DECIMAL(20,6)) AS value FROM m
-UNION ALL SELECT dt, 'sessions', CAST(sessions AS DECIMAL(20,6)) FROM m
-UNION ALL SELECT dt, 'orders', CAST(orders AS DECIMAL(20,6)) FROM m
-UNION ALL SELECT dt, 'revenue', CAST(revenue AS DECIMAL(20,6)) FROM m
-UNION ALL SELECT dt, 'conversion_rate', CAST(conversion_rate AS DECIMAL(20,6)) FROM m"""
-
-KPI_STORE_DRIFT_SQL = _METRICS_CTE + """
-SELECT coalesce(s.dt, m.dt) AS dt,
-       CASE WHEN m.dt IS NULL THEN 'only_stored' WHEN s.dt IS NULL THEN 'only_log'
-            WHEN s.dau = m.dau AND s.sessions = m.sessions AND s.orders = m.orders AND s.revenue = m.revenue
-                 AND s.conversion_rate = m.conversion_rate THEN 'same' ELSE 'changed' END AS status,
-       s.orders AS stored_orders, m.orders AS log_orders, s.revenue AS stored_revenue, m.revenue AS log_revenue
-FROM kpi_store s FULL JOIN m ON s.dt = m.dt"""
-
-FUNNEL_STEPS_SQL = "WITH" + STAGED_EVENTS_CTE + """,
-f AS (
-  SELECT event_date AS dt, event_name, count(DISTINCT user_id) AS users
-  FROM staged WHERE event_date >= DATE '2026-03-31' - 30 GROUP BY ALL),
-d AS (SELECT DISTINCT event_date AS dt FROM staged WHERE event_date >= DATE '2026-03-31' - 30),
-s AS (SELECT * FROM (VALUES (1, 'view'), (2, 'click'), (3, 'add_to_cart'), (4, 'purchase')) v(step_no, step))
-SELECT d.dt, s.step_no, s.step, coalesce(f.users, 0) AS users
-FROM d CROSS JOIN s LEFT JOIN f ON f.dt = d.dt AND f.event_name = s.step"""
-
-_DQ_CTE = "WITH" + STAGED_EVENTS_CTE + """,
-q AS (
-  SELECT event_date AS dt,
-         count(*) FILTER (WHERE event_name NOT IN ('view', 'click', 'add_to_cart', 'purchase', 'signup'))
-           AS invalid_event_name_cnt,
-         count(*) FILTER (WHERE event_name = 'purchase' AND price IS NULL) AS purchase_without_price_cnt,
-         count(*) FILTER (WHERE price < 0) AS negative_price_cnt,
-         count(*) FILTER (WHERE platform = 'unknown') AS unknown_platform_cnt,
-         count(*) FILTER (WHERE region = 'unknown') AS unknown_region_cnt,
-         count(*) FILTER (WHERE source = 'unknown') AS unknown_source_cnt
-  FROM staged WHERE event_date >= DATE '2026-03-31' - 30 GROUP BY 1)"""
-
-DQ_ERROR_TREND_SQL = _DQ_CTE + """
-SELECT dt, 'invalid_event_name' AS "check", invalid_event_name_cnt AS cnt FROM q
-UNION ALL SELECT dt, 'purchase_without_price', purchase_without_price_cnt FROM q
-UNION ALL SELECT dt, 'negative_price', negative_price_cnt FROM q
-UNION ALL SELECT dt, 'unknown_platform', unknown_platform_cnt FROM q
-UNION ALL SELECT dt, 'unknown_region', unknown_region_cnt FROM q
-UNION ALL SELECT dt, 'unknown_source', unknown_source_cnt FROM q"""
-
-DQ_STATUS_CARDS_SQL = _DQ_CTE + """,
-day AS (SELECT *, (invalid_event_name_cnt = 0 AND negative_price_cnt = 0) AS day_pass
-        FROM q ORDER BY dt DESC LIMIT 1),
-snap AS (SELECT check_ts, events_last_10m, overall_pass FROM status_history
-         ORDER BY check_ts DESC, written_at DESC LIMIT 1)
-SELECT day.dt, invalid_event_name_cnt, purchase_without_price_cnt, negative_price_cnt, unknown_platform_cnt,
-       unknown_region_cnt, unknown_source_cnt, day_pass, snap.check_ts, snap.events_last_10m, snap.overall_pass
-FROM (SELECT 1) one LEFT JOIN day ON TRUE LEFT JOIN snap ON TRUE"""
-
-LAYER_ROW_COUNTS_SQL = _DQ_CTE + """
-SELECT 'raw' AS layer, count(*) AS row_count FROM event_log
-UNION ALL SELECT 'daily_metrics', count(*) FROM q
-UNION ALL SELECT 'dq_daily', count(*) FROM q
-UNION ALL SELECT 'status_history', count(*) FROM status_history"""

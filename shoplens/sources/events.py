@@ -2,26 +2,28 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from shoplens import schema as S
 
 
-def read_events(spark: SparkSession, *paths: str) -> DataFrame:
+def read_events(spark: SparkSession, *paths: str, appended: Sequence[str] = ()) -> DataFrame:
     """Scan the event log (one or more Parquet paths) under its declared schema.
 
     Several paths form one log, for example the loaded backfill plus the
-    folder that later appends go to.  Missing paths are skipped so that an
-    append folder may not exist yet.
+    folders in ``appended`` that later appends go to.  Those may not exist
+    yet; a missing path of the log itself is an error.
     """
     from shoplens.sources.store import path_exists
 
-    existing = [p for p in paths if path_exists(spark, p)]
-    if not existing:
+    found = [*paths, *(p for p in appended if path_exists(spark, p))]
+    if not found:
         return spark.createDataFrame([], S.RAW_EVENTS)
     # Append folders hold one subfolder per write; read them all.
-    return spark.read.schema(S.RAW_EVENTS).option("recursiveFileLookup", "true").parquet(*existing)
+    return spark.read.schema(S.RAW_EVENTS).option("recursiveFileLookup", "true").parquet(*found)
 
 
 def read_laid_out_events(spark: SparkSession, path: str) -> DataFrame:

@@ -7,7 +7,7 @@ rewritten, so readers of earlier files are not disturbed.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens import schema as S
@@ -73,13 +73,17 @@ def append_events(batches: DataFrame, log: DataFrame, append_dir: str, rejects_d
 def first_arrivals(batches: DataFrame, stored_batch_ids: DataFrame | None = None) -> DataFrame:
     """Rows of each batch id's first arrival, leaving out batch ids already stored.
 
-    A retried batch repeats its rows exactly (same batch id and send time),
-    so the first arrival is the batch's distinct rows.
+    A retry repeats all rows of its batch, and a batch may itself hold equal
+    rows.  So the rarest row of a batch occurs once per arrival, and every row
+    is kept as often as one arrival holds it.
     """
     fresh = batches
     if stored_batch_ids is not None:
         fresh = fresh.join(stored_batch_ids.select("batch_id"), "batch_id", "left_anti")
-    return fresh.dropDuplicates()
+    counted = fresh.groupBy(*fresh.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    arrivals = F.min("_copies").over(Window.partitionBy("batch_id"))
+    once = counted.withColumn("_copies", F.floor(F.col("_copies") / arrivals).cast("int"))
+    return once.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*fresh.columns)
 
 
 def reload_events(backfill: DataFrame, path: str) -> DataFrame:

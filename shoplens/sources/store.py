@@ -102,6 +102,8 @@ def overwrite_table(
     spark = df.sparkSession
     versions = _committed_versions(spark, path)
     target = _version_path(path, (versions[-1] + 1) if versions else 1)
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)  # a few files per folder, not one per task
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -35,11 +35,15 @@ from shoplens.sources import store
 _EPOCH_PREFIX = "epoch-"
 
 
-def read_batch_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Producer batches arriving as Parquet files in ``landing_dir``, oldest file first."""
-    return (spark.readStream.schema(S.PRODUCER_BATCHES)
-            .option("maxFilesPerTrigger", max_files_per_trigger)
-            .parquet(landing_dir))
+def read_batch_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Producer batches arriving as Parquet files in ``landing_dir``, oldest file first.
+
+    Each trigger takes all files that wait, unless a number is given.
+    """
+    reader = spark.readStream.schema(S.PRODUCER_BATCHES)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(landing_dir)
 
 
 def _epoch_dir(append_dir: str, epoch: int) -> str:
@@ -57,7 +61,7 @@ def _earlier_epochs(spark: SparkSession, append_dir: str, epoch: int) -> list[st
 def append_epoch(batch: DataFrame, epoch: int, base_log: Sequence[str], append_dir: str) -> DataFrame:
     """Append one micro-batch to the log idempotently; returns the rows as stored."""
     spark = batch.sparkSession
-    log = E.read_events(spark, *base_log, *_earlier_epochs(spark, append_dir, epoch))
+    log = E.read_events(spark, *base_log, appended=_earlier_epochs(spark, append_dir, epoch))
     rows = L.prepare_append(batch, log).checkpoint(eager=True)
     target = _epoch_dir(append_dir, epoch)
     rows.write.mode("overwrite").parquet(target)
@@ -100,25 +104,29 @@ def stream_marts(stream: DataFrame, base_log: Sequence[str], append_dir: str, ou
 
     On first start the staged table and the marts are built from the log.
     Each micro-batch then merges its rows into the staged table and rewrites
-    the marts' rows for the dates it touched; replaying a micro-batch finds
+    the marts' rows for the dates it touched.  ``as_of`` is the clock value of
+    the reporting window, or a function that is asked once per micro-batch;
+    replaying a micro-batch finds
     its rows already merged and changes nothing.
     """
     spark = stream.sparkSession
+    clock = as_of if callable(as_of) else lambda: as_of
     staged_path = f"{out_dir}/staged"
-    if not store.table_exists(spark, f"{out_dir}/daily_metrics"):
-        log = E.read_events(spark, *base_log, append_dir)
-        stage_events(log).write.mode("overwrite").partitionBy("event_date").parquet(staged_path)
-        build_marts(incremental.read_staged_table(spark, staged_path), out_dir, as_of, days)
+    # A crash may have left only some of the tables, so all must be there.
+    if not all(store.table_exists(spark, f"{out_dir}/{name}") for name in ("daily_metrics", "funnel_daily", "dq_daily")):
+        log = E.read_events(spark, *base_log, appended=[append_dir])
+        incremental.write_date_partitions(stage_events(log), staged_path)
+        build_marts(incremental.read_staged_table(spark, staged_path), out_dir, clock(), days)
 
     def each(batch: DataFrame, epoch: int) -> None:
-        rows = append_epoch(batch, epoch, base_log, append_dir)
+        rows, now = append_epoch(batch, epoch, base_log, append_dir), clock()
         merged, dates = incremental.merge_staged(incremental.read_staged_table(spark, staged_path), rows)
         dates = dates.checkpoint(eager=True)
         incremental.write_date_partitions(merged, staged_path)
         touched = incremental.read_staged_table(spark, staged_path).join(dates, "event_date", "left_semi")
-        _replace_days(f"{out_dir}/daily_metrics", marts.daily_metrics(touched, as_of, days), dates)
-        _replace_days(f"{out_dir}/funnel_daily", marts.funnel_daily(touched, as_of, days), dates)
-        _replace_days(f"{out_dir}/dq_daily", quality.dq_daily(touched, as_of, days), dates)
+        _replace_days(f"{out_dir}/daily_metrics", marts.daily_metrics(touched, now, days), dates)
+        _replace_days(f"{out_dir}/funnel_daily", marts.funnel_daily(touched, now, days), dates)
+        _replace_days(f"{out_dir}/dq_daily", quality.dq_daily(touched, now, days), dates)
 
     return _run(stream.writeStream.foreachBatch(each), checkpoint, available_now)
 
@@ -227,14 +235,15 @@ def stream_dedup(stream: DataFrame, out_dir: str, checkpoint: str, delay: str =
                  available_now: bool = True):
     """Clean arriving rows and drop repeats of a staging event key seen within ``delay``.
 
-    Unlike batch staging, the first row to arrive wins and a repeat arriving
-    more than ``delay`` behind the newest event time is no longer recognised;
-    the state holds only keys inside that allowance.
+    Unlike batch staging, the first row to arrive wins, and a repeat that
+    comes more than ``delay`` after it may no longer be recognised.  Time moves
+    on with the send time, so an event dated ahead by a wrong device clock
+    costs no other row.
     """
     as_raw = stream.where(F.col("event_time").isNotNull()).select(
         F.lit(None).cast("long").alias("event_id"), *S.PRODUCER_COLUMNS, F.col("sent_at").alias("ingested_at"))
     cleaned = clean_events(as_raw)
-    deduped = (cleaned.withWatermark("event_time", delay)
+    deduped = (cleaned.withWatermark("ingested_at", delay)
                .dropDuplicatesWithinWatermark(list(EVENT_KEY)))
     out = deduped.select(*S.STAGED_COLUMNS)
     writer = out.writeStream.format("parquet").option("path", out_dir).outputMode("append")

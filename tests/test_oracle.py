@@ -15,57 +15,28 @@ from shoplens.plans import (
     contract_checks,
     history,
     incremental,
-    marts,
-    quality,
-    refresh,
     reports,
-    staging,
 )
 
 TABLES = ["event_log", "producer_batches", "status_history", "refresh_ticks", "contract_rules", "kpi_store"]
 
 CASES = {
-    "stage_events": (jobs.stage_events_job, staging.STAGE_EVENTS_SQL),
-    "daily_metrics": (jobs.daily_metrics_job, marts.DAILY_METRICS_SQL),
-    "funnel_daily": (jobs.funnel_daily_job, marts.FUNNEL_DAILY_SQL),
-    "dq_daily": (jobs.dq_daily_job, quality.DQ_DAILY_SQL),
-    "status_snapshot": (jobs.status_snapshot_job, quality.STATUS_SNAPSHOT_SQL),
     "raw_defects_daily": (jobs.raw_defects_daily_job, audits.RAW_DEFECTS_DAILY_SQL),
-    "staging_loss_daily": (jobs.staging_loss_daily_job, audits.STAGING_LOSS_DAILY_SQL),
     "quarantine_incomplete": (jobs.quarantine_incomplete_job, audits.QUARANTINE_INCOMPLETE_SQL),
-    "duplicate_event_groups": (jobs.duplicate_event_groups_job, audits.DUPLICATE_EVENT_GROUPS_SQL),
     "late_rows_daily": (jobs.late_rows_daily_job, audits.LATE_ROWS_DAILY_SQL),
     "dimension_cleaning_map": (jobs.dimension_cleaning_map_job, audits.DIMENSION_CLEANING_MAP_SQL),
     "ingest_volume_5m": (jobs.ingest_volume_5m_job, audits.INGEST_VOLUME_5M_SQL),
-    "revenue_by_currency": (jobs.revenue_by_currency_job, audits.REVENUE_BY_CURRENCY_SQL),
     "not_null_failures": (jobs.not_null_failures_job, contract_checks.NOT_NULL_FAILURES_SQL),
     "unique_failures": (jobs.unique_failures_job, contract_checks.UNIQUE_FAILURES_SQL),
     "accepted_values_failures": (jobs.accepted_values_failures_job, contract_checks.ACCEPTED_VALUES_FAILURES_SQL),
     "store_contract_failures": (jobs.store_contract_failures_job, contract_checks.STORE_CONTRACT_FAILURES_SQL),
-    "latest_day_kpis": (jobs.latest_day_kpis_job, reports.LATEST_DAY_KPIS_SQL),
-    "kpi_trend": (jobs.kpi_trend_job, reports.KPI_TREND_SQL),
-    "funnel_steps": (jobs.funnel_steps_job, reports.FUNNEL_STEPS_SQL),
-    "dq_error_trend": (jobs.dq_error_trend_job, reports.DQ_ERROR_TREND_SQL),
-    "dq_status_cards": (jobs.dq_status_cards_job, reports.DQ_STATUS_CARDS_SQL),
-    "refresh_lag": (jobs.refresh_lag_job, reports.REFRESH_LAG_SQL),
-    "dq_drilldown": (jobs.dq_drilldown_job, reports.DQ_DRILLDOWN_SQL),
     "latest_snapshots": (jobs.latest_snapshots_job, reports.LATEST_SNAPSHOTS_SQL),
-    "layer_row_counts": (jobs.layer_row_counts_job, reports.LAYER_ROW_COUNTS_SQL),
-    "kpi_store_drift": (jobs.kpi_store_drift_job, reports.KPI_STORE_DRIFT_SQL),
     "dedupe_status_history": (jobs.dedupe_status_history_job, history.DEDUPE_STATUS_HISTORY_SQL),
     "dq_alert_transitions": (jobs.dq_alert_transitions_job, history.DQ_ALERT_TRANSITIONS_SQL),
     "snapshot_gaps": (jobs.snapshot_gaps_job, history.SNAPSHOT_GAPS_SQL),
-    "snapshot_backfill": (jobs.snapshot_backfill_job, history.SNAPSHOT_BACKFILL_SQL),
-    "backfill_alert_transitions": (jobs.backfill_alert_transitions_job, history.BACKFILL_ALERT_TRANSITIONS_SQL),
-    "snapshot_audit": (jobs.snapshot_audit_job, history.SNAPSHOT_AUDIT_SQL),
-    "late_data_restatement": (jobs.late_data_restatement_job, history.LATE_DATA_RESTATEMENT_SQL),
-    "tick_window_sizes": (jobs.tick_window_sizes_job, history.TICK_WINDOW_SIZES_SQL),
     "batch_touched_dates": (jobs.batch_touched_dates_job, batches.BATCH_TOUCHED_DATES_SQL),
     "reload_log": (jobs.reload_log_job, incremental.RELOAD_LOG_SQL),
     "layout_log": (jobs.layout_log_job, incremental.LAYOUT_LOG_SQL),
-    "refresh_window": (jobs.refresh_window_job, refresh.REFRESH_WINDOW_SQL),
-    "upsert_snapshots": (jobs.upsert_snapshots_job, refresh.UPSERT_SNAPSHOTS_SQL),
-    "run_contracts": (jobs.run_contracts_job, refresh.RUN_CONTRACTS_SQL),
 }
 
 

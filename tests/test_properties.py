@@ -1,14 +1,16 @@
 """Properties of jobs whose output is open in places (ids, estimates) or that write tables."""
 
+import datetime as dt
 import os
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from shoplens import jobs
 from shoplens import schema as S
 from shoplens.operators.contracts import load_rules
-from shoplens.plans import approx, incremental, marts, staging
+from shoplens.plans import approx, marts, refresh, staging
 from shoplens.sources import events as E
 from shoplens.sources import log as L
 from shoplens.sources import store
@@ -53,12 +55,32 @@ def test_append_batches(spark, sf001):
     assert all(a[2] < b[1] for a, b in zip(spans, spans[1:]))
 
 
-def test_append_batches_once_drops_retries(spark, sf001):
+def test_first_arrivals_keep_a_batchs_own_repeats(spark):
+    """Batch 1 holds a row twice and arrives once, batch 2 holds it twice and arrives twice.  Made-up rows."""
+    rows = [(1, "a"), (1, "a"), (1, "b")] + [(2, "a"), (2, "a"), (2, "b")] * 2 + [(3, None)] * 2
+    kept = L.first_arrivals(spark.createDataFrame(rows, "batch_id long, event_name string")).collect()
+    assert sorted(kept, key=str) == sorted([(1, "a"), (1, "a"), (1, "b"), (2, "a"), (2, "a"), (2, "b"), (3, None)], key=str)
+
+
+def test_append_batches_once_stores_a_batch_once(spark, sf001):
     out = jobs.append_batches_once_job(spark, sf001)
-    pb = E.read_producer_batches(spark, E.table_path(sf001, "producer_batches"))
-    expected = pb.where("event_time is not null").distinct().count()
-    assert out.count() == expected
-    assert out.select("event_id").distinct().count() == expected
+    sent = E.read_producer_batches(spark, E.table_path(sf001, "producer_batches")).where("event_time is not null")
+    assert sent.distinct().count() <= out.count() < sent.count()
+    assert out.select("event_id").distinct().count() == out.count()
+
+
+def test_a_missing_log_is_an_error(spark, tmp_path):
+    with pytest.raises(AnalysisException):
+        E.read_events(spark, str(tmp_path / "nowhere")).count()
+
+
+def test_refresh_survives_an_empty_log_and_a_stored_unique_rule(spark, tmp_path):
+    rules = spark.createDataFrame(
+        [(1, "raw", "event_id", "unique", None, True), (2, "daily_metrics", "dt", "unique", None, False)],
+        "rule_id long, layer string, column_name string, check_kind string, accepted array<string>, store_failures boolean")
+    as_of = dt.datetime(2026, 3, 31, tzinfo=dt.timezone.utc)
+    counts = refresh.refresh_all(spark.createDataFrame([], S.RAW_EVENTS), rules, str(tmp_path), as_of)
+    assert dict(counts.collect())["staged"] == 0
 
 
 def test_merge_staged_equals_restaging(spark, sf001):
