@@ -103,6 +103,14 @@ def _windows(s: _Streams) -> Iterator[tuple[np.ndarray, ...]]:
         yield before[part], s.starts[part], s.ids[part].ravel(), s.text[part].ravel()
 
 
+def _by_class(groups: np.ndarray) -> Iterator[tuple[int, slice]]:
+    """Classes and where their tokens lie, in tokens sorted by class."""
+    ends = np.searchsorted(groups, np.arange(CLASSES + 1))
+    for c in range(CLASSES):
+        if ends[c] < ends[c + 1]:
+            yield c, slice(ends[c], ends[c + 1])
+
+
 def log_likelihood(w: Weights, texts: list[np.ndarray]) -> np.ndarray:
     """Natural log probability of each whole text."""
     total = np.zeros(len(texts))
@@ -116,13 +124,14 @@ def log_likelihood(w: Weights, texts: list[np.ndarray]) -> np.ndarray:
         real = np.flatnonzero(text >= 0)
         if not len(real):
             continue
-        flat, ids, text = states.reshape(-1, HIDDEN)[real], ids[real], text[real]
-        groups = ids // CLASSES
-        chance = _log_softmax(flat @ w["class"] + w["class_bias"])[np.arange(len(real)), groups].astype(np.float64)
-        for c in np.unique(groups):
-            at = np.flatnonzero(groups == c)
-            chance[at] += _log_softmax(flat[at] @ w["word"][c] + w["word_bias"][c])[np.arange(len(at)), ids[at] % CLASSES]
-        total += np.bincount(text, chance, len(texts))
+        real = real[np.argsort(ids[real], kind="stable")]
+        flat, ids = states.reshape(-1, HIDDEN)[real], ids[real]
+        groups, rows = ids // CLASSES, np.arange(len(real))
+        chance = _log_softmax(flat @ w["class"] + w["class_bias"])[rows, groups]
+        for c, part in _by_class(groups):
+            within = _log_softmax(flat[part] @ w["word"][c] + w["word_bias"][c])
+            chance[part] += within[rows[:len(within)], ids[part] % CLASSES]
+        total += np.bincount(text[real], chance, len(texts))
     return total
 
 
@@ -130,22 +139,24 @@ def _gradient(w: Weights, inputs: np.ndarray, starts: np.ndarray, ids: np.ndarra
               h: np.ndarray) -> tuple[Weights, np.ndarray]:
     """Gradient of the mean loss of a window, by backpropagation cut at its start, and the last state."""
     states, kept = _forward(w, inputs, starts, h)
-    flat, real = states.reshape(-1, HIDDEN), text >= 0
-    scale = np.float32(1 / max(1, real.sum()))
-    groups, rows = np.where(real, ids // CLASSES, -1), np.arange(len(ids))
+    real = np.flatnonzero(text >= 0)
+    real = real[np.argsort(ids[real], kind="stable")]
+    flat, ids, scale = states.reshape(-1, HIDDEN)[real], ids[real], np.float32(1 / max(1, len(real)))
+    groups, rows = ids // CLASSES, np.arange(len(real))
     grad = {k: np.zeros_like(v) for k, v in w.items()}
     d = _softmax(flat @ w["class"] + w["class_bias"])
     d[rows, groups] -= 1
-    d *= real[:, None] * scale
+    d *= scale
     grad["class"], grad["class_bias"] = flat.T @ d, d.sum(axis=0)
-    up = d @ w["class"].T
-    for c in np.unique(groups[real]):
-        at = np.flatnonzero(groups == c)
-        d = _softmax(flat[at] @ w["word"][c] + w["word_bias"][c])
-        d[np.arange(len(at)), ids[at] % CLASSES] -= 1
+    of_flat = d @ w["class"].T
+    for c, part in _by_class(groups):
+        d = _softmax(flat[part] @ w["word"][c] + w["word_bias"][c])
+        d[rows[:len(d)], ids[part] % CLASSES] -= 1
         d *= scale
-        grad["word"][c], grad["word_bias"][c] = flat[at].T @ d, d.sum(axis=0)
-        up[at] += d @ w["word"][c].T
+        grad["word"][c], grad["word_bias"][c] = flat[part].T @ d, d.sum(axis=0)
+        of_flat[part] += d @ w["word"][c].T
+    up = np.zeros((states.size // HIDDEN, HIDDEN), np.float32)
+    up[real] = of_flat
     up, back, through = up.reshape(states.shape), np.zeros_like(h), np.empty((*inputs.shape, 3 * HIDDEN), np.float32)
     for t in range(len(inputs) - 1, -1, -1):
         before, z, r, new, g = kept[t]

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.llm import gated_network as network
@@ -73,9 +73,18 @@ def count_words(docs: DataFrame) -> DataFrame:
 
 
 def vocabulary(counts: DataFrame, held: int = HELD) -> Vocabulary:
-    """The ``held`` most frequent words and totals over all of them."""
+    """The most frequent words, up to ``held`` of them, and totals over all words.
+
+    Words as frequent as each other are held together or not at all.
+    """
     tokens, words = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    top = counts.where(F.col("word") != F.lit(END).cast("binary")).orderBy(F.desc("n"), "word").limit(held).toPandas()
+    named = counts.where(F.col("word") != F.lit(END).cast("binary"))
+    # The least count to hold comes from how many words have each count, which are few rows.
+    above = F.sum("words").over(Window.orderBy(F.desc("n")))
+    least = (named.groupBy("n").agg(F.count(F.lit(1)).alias("words")).withColumn("above", above)
+             .where(F.col("above") <= held).agg(F.min("n")).first()[0])
+    top = named.where(F.col("n") >= (math.inf if least is None else least)).toPandas()
+    top = top.sort_values(["n", "word"], ascending=[False, True], ignore_index=True)
     ends = counts.where(F.col("word") == F.lit(END).cast("binary")).agg(F.sum("n")).first()[0] or 0
     known = top["n"].to_numpy(np.int64)[:network.WORDS - 2]
     other = tokens - int(known.sum()) - ends
