@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from shoplens import schema as S
 from shoplens.operators.contracts import evaluate_rules, load_rules
 from shoplens.plans import incremental
-from shoplens.plans import approx, audits, batches, contract_checks, history, marts, quality, refresh, reports, staging
+from shoplens.plans import approx, audits, batches, contract_checks, history, marts, quality, refresh, reports, staging, users
 from shoplens.sources import events as E
 from shoplens.sources import log as L
 from shoplens.sources import store
@@ -33,6 +33,11 @@ def _staged(spark: SparkSession, tables_dir: str) -> DataFrame:
     return staging.stage_events(_raw(spark, tables_dir))
 
 
+def _complete(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned events, repeats included: for results that a repeated event cannot change."""
+    return staging.clean_events(_raw(spark, tables_dir))
+
+
 def _rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     return E.read_contract_rules(spark, E.table_path(tables_dir, "contract_rules"))
 
@@ -79,7 +84,7 @@ def daily_metrics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def funnel_daily_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _stored(marts.funnel_daily(_staged(spark, tables_dir), S.DEFAULT_AS_OF), "funnel_daily")
+    return _stored(marts.funnel_daily(_complete(spark, tables_dir), S.DEFAULT_AS_OF), "funnel_daily")
 
 
 def dq_daily_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -169,15 +174,9 @@ def store_contract_failures_job(spark: SparkSession, tables_dir: str) -> DataFra
     """Store each marked raw rule's offending rows whole and return ``(rule_id, event_id)``."""
     chosen = [r for r in _raw_rules(spark, tables_dir) if r.store_failures]
     out = store.new_run_dir(spark, "contract_failures")
-    paths = refresh.store_failures({"raw": _raw(spark, tables_dir)}, chosen, out)
-    parts = [store.read_table(spark, p).select(F.lit(r.rule_id).cast("long").alias("rule_id"), "event_id")
-             for r, p in zip(chosen, paths)]
-    if not parts:
-        return spark.createDataFrame([], "rule_id long, event_id long")
-    result = parts[0]
-    for p in parts[1:]:
-        result = result.unionByName(p)
-    return result
+    stored = refresh.store_failures({"raw": _raw(spark, tables_dir)}, chosen, out)
+    columns = "rule_id long, event_id long"
+    return store.read_table(spark, stored["raw"], columns) if stored else spark.createDataFrame([], columns)
 
 
 # -- dashboards and operator checks ------------------------------------------
@@ -208,7 +207,7 @@ def kpi_trend_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def funnel_steps_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.funnel_steps(marts.funnel_daily(_staged(spark, tables_dir), S.DEFAULT_AS_OF))
+    return reports.funnel_steps(marts.funnel_daily(_complete(spark, tables_dir), S.DEFAULT_AS_OF))
 
 
 def dq_error_trend_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -225,7 +224,7 @@ def dq_alert_transitions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def refresh_lag_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = _raw(spark, tables_dir)
-    return reports.refresh_lag(raw, marts.daily_metrics(staging.stage_events(raw), S.DEFAULT_AS_OF))
+    return reports.refresh_lag(raw, marts.daily_metrics(staging.clean_events(raw), S.DEFAULT_AS_OF))
 
 
 def dq_drilldown_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -238,11 +237,11 @@ def latest_snapshots_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def layer_row_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = _raw(spark, tables_dir)
-    staged = staging.stage_events(raw)
+    complete = staging.clean_events(raw)  # repeated events add no day
     return reports.layer_row_counts({
         "raw": raw,
-        "daily_metrics": marts.daily_metrics(staged, S.DEFAULT_AS_OF),
-        "dq_daily": quality.dq_daily(staged, S.DEFAULT_AS_OF),
+        "daily_metrics": marts.daily_metrics(complete, S.DEFAULT_AS_OF),
+        "dq_daily": quality.dq_daily(complete, S.DEFAULT_AS_OF),
         "status_history": _history(spark, tables_dir),
     })
 
@@ -252,6 +251,26 @@ def kpi_store_drift_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.kpi_store_drift(stored, _metrics(spark, tables_dir))
 
 
+# -- users over their whole history ------------------------------------------
+
+
+def retention_cohorts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _stored(users.retention_cohorts(_complete(spark, tables_dir)), "retention_cohorts")
+
+
+def experiment_results_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    raw = _raw(spark, tables_dir)
+    return _stored(users.experiment_results(raw, staging.stage_events(raw)), "experiment_results")
+
+
+def acquisition_value_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _stored(users.acquisition_value(_staged(spark, tables_dir)), "acquisition_value")
+
+
+def abandoned_carts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return users.abandoned_carts(_staged(spark, tables_dir))
+
+
 # -- snapshot history --------------------------------------------------------
 
 
@@ -294,7 +313,7 @@ def approx_daily_distincts_job(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def approx_funnel_users_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return approx.approx_funnel_users(_staged(spark, tables_dir), S.DEFAULT_AS_OF)
+    return approx.approx_funnel_users(_complete(spark, tables_dir), S.DEFAULT_AS_OF)
 
 
 def approx_ingest_delay_quantiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -326,12 +345,18 @@ def append_batches_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def append_batches_once(batches: DataFrame, log: DataFrame, append_dir: str, ledger_path: str) -> DataFrame:
-    """Append each batch id's first arrival once, recording stored batch ids in a ledger table."""
+    """Append each batch id's first arrival once, recording stored batch ids and their run in a ledger table.
+
+    Each run writes a folder of its own.  If it stops before the ledger is
+    written, the next run has the same number and writes that folder anew.
+    """
     spark = batches.sparkSession
-    stored_ids = store.read_table(spark, ledger_path) if store.table_exists(spark, ledger_path) else None
-    fresh = L.first_arrivals(batches, stored_ids).checkpoint(eager=True)
-    rows = L.append_events(fresh, log, append_dir)
-    store.upsert_by_key(fresh.select("batch_id").distinct(), ledger_path, ["batch_id"])
+    ledger = store.read_table(spark, ledger_path) if store.table_exists(spark, ledger_path) else None
+    run = (ledger.agg(F.coalesce(F.max("run"), F.lit(0))).first()[0] if ledger else 0) + 1
+    fresh = L.first_arrivals(batches, ledger).checkpoint(eager=True)
+    rows = L.prepare_append(fresh, L.next_event_id(log))
+    rows.write.mode("overwrite").parquet(f"{append_dir}/run-{run:08d}")
+    store.upsert_by_key(fresh.select("batch_id", F.lit(run).alias("run")).distinct(), ledger_path, ["batch_id"])
     return rows
 
 
@@ -359,11 +384,9 @@ def layout_log_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def refresh_window_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Copy the stored KPI table, then recompute only the default dates in the copy."""
     path = f"{store.new_run_dir(spark, 'refresh_window')}/daily_metrics"
-    store.overwrite_table(E.read_kpi_store(spark, E.table_path(tables_dir, "kpi_store")), path)
-    updated = refresh.refresh_window(store.read_table(spark, path), _staged(spark, tables_dir),
-                                     default_refresh_dates(), S.DEFAULT_AS_OF)
-    store.overwrite_table(updated, path)
-    return store.read_table(spark, path)
+    store.replace_partitions(E.read_kpi_store(spark, E.table_path(tables_dir, "kpi_store")), path, "dt")
+    refresh.refresh_window(path, _staged(spark, tables_dir), default_refresh_dates(), S.DEFAULT_AS_OF)
+    return refresh.read_days(spark, path)
 
 
 def upsert_snapshots_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -380,11 +403,10 @@ def merge_staged_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stage the log into a date-partitioned table, append the batches, merge the new rows in."""
     run = store.new_run_dir(spark, "merge_staged")
     staged_path = f"{run}/staged"
-    incremental.write_date_partitions(_staged(spark, tables_dir), staged_path)
+    store.replace_partitions(_staged(spark, tables_dir), staged_path, "event_date")
     log = E.read_events(spark, E.table_path(tables_dir, "event_log"), appended=[f"{run}/log_appends"])
     new_rows = L.append_events(_batches(spark, tables_dir), log, f"{run}/log_appends")
-    rows, _ = incremental.merge_staged(incremental.read_staged_table(spark, staged_path), new_rows)
-    incremental.write_date_partitions(rows, staged_path)
+    incremental.merge_staged(new_rows, staged_path)
     return incremental.read_staged_table(spark, staged_path)
 
 

@@ -70,11 +70,6 @@ def not_accepted(col: str, accepted: Sequence[str]) -> Column:
     return F.col(col).isNotNull() & ~F.col(col).isin(list(accepted))
 
 
-def check_not_null(df: DataFrame, col: str) -> DataFrame:
-    """Rows where ``col`` is null."""
-    return df.where(F.col(col).isNull())
-
-
 def check_unique(df: DataFrame, col: str) -> DataFrame:
     """One row per non-null value held by more than one row, with its ``copies``."""
     return (
@@ -90,18 +85,30 @@ def check_accepted_values(df: DataFrame, col: str, accepted: Sequence[str]) -> D
     return df.where(not_accepted(col, accepted)).groupBy(col).agg(F.count(F.lit(1)).alias("rows"))
 
 
-def offending_rows(df: DataFrame, rule: Rule) -> DataFrame:
-    """Rows of ``df`` that break a rule; for a unique rule, all rows whose value repeats."""
+def _breaks(rule: Rule) -> Column:
     if rule.check_kind == NOT_NULL:
-        return check_not_null(df, rule.column_name)
+        return F.col(rule.column_name).isNull()
     if rule.check_kind == ACCEPTED_VALUES:
-        return df.where(not_accepted(rule.column_name, rule.accepted or ()))
-    if rule.check_kind == UNIQUE:
-        repeated = df.groupBy(rule.column_name).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
-        return df.join(repeated.select(rule.column_name), rule.column_name, "left_semi")
+        return not_accepted(rule.column_name, rule.accepted or ())
     raise ValueError(f"rule {rule.rule_id}: unknown check kind {rule.check_kind!r}")
 
 
+def offending_rows(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """``rule_id`` and the whole row, for each rule a row breaks.
+
+    All not-null and accepted-values rules share one scan.  A unique rule is
+    broken by every row whose value repeats.
+    """
+    by_row = [F.when(_breaks(r), F.lit(r.rule_id).cast("long")) for r in rules if r.check_kind != UNIQUE]
+    broken = F.array_compact(F.array(*by_row)) if by_row else F.array().cast("array<long>")
+    found = df.select(F.explode(broken).alias("rule_id"), "*")
+    for r in rules:
+        if r.check_kind == UNIQUE:
+            rows = df.join(check_unique(df, r.column_name), r.column_name, "left_semi")
+            found = found.unionByName(rows.withColumn("rule_id", F.lit(r.rule_id).cast("long")))
+    return found
+
+
 def _failure_expr(rule: Rule) -> Column:
     if rule.check_kind == NOT_NULL:
         return count_where(F.col(rule.column_name).isNull())

@@ -8,12 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.operators.contracts import (
-    ACCEPTED_VALUES,
     NOT_NULL,
     Rule,
     check_accepted_values,
     check_unique,
-    not_accepted,
 )
 from shoplens.schema import VALID_EVENTS
 
@@ -38,23 +36,6 @@ def not_null_failures(raw: DataFrame, rules: Sequence[Rule]) -> DataFrame:
             .select(F.inline("hits"), "event_id"))
 
 
-def offending_event_ids(raw: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """``(rule_id, event_id)`` for each not-null or accepted-values rule a log row breaks."""
-    def broken(r: Rule):
-        if r.check_kind == NOT_NULL:
-            return F.col(r.column_name).isNull()
-        if r.check_kind == ACCEPTED_VALUES:
-            return not_accepted(r.column_name, r.accepted or ())
-        raise ValueError(f"rule {r.rule_id}: no offending rows for {r.check_kind}")
-
-    if not rules:
-        return raw.sparkSession.createDataFrame([], "rule_id long, event_id long")
-    hits = F.filter(F.array(*[F.when(broken(r), F.lit(r.rule_id).cast("long")) for r in rules]),
-                    lambda h: h.isNotNull())
-    return (raw.select("event_id", hits.alias("hits")).where(F.size("hits") > 0)
-            .select(F.explode("hits").alias("rule_id"), "event_id"))
-
-
 def snapshot_key_duplicates(history: DataFrame) -> DataFrame:
     """Every check_ts stored more than once, with its number of copies."""
     return check_unique(history, "check_ts")

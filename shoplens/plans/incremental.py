@@ -1,9 +1,8 @@
 """Keeping the staged layer and the marts current without rebuilding them.
 
 * ``merge_staged`` folds newly appended events into a stored staged table
-  partitioned by ``event_date``: only the dates the new rows touch are read
-  and rewritten (dynamic partition overwrite), every other date is left as
-  it is.
+  partitioned by ``event_date``: only the dates the new rows touch are read,
+  and new events are added to them without rewriting what is there.
 * ``publish_staged_view`` registers staging as a view over the log's folders,
   and ``refresh_staged_view`` makes it see rows appended since.
 """
@@ -18,52 +17,63 @@ from pyspark.sql import functions as F
 from shoplens import schema as S
 from shoplens.functions import cleaning as C
 from shoplens.plans.staging import EVENT_KEY, stage_events
+from shoplens.sources import store
 from shoplens.sources.events import read_events
 
+_REPLACING = "-replacing"  # dates on their way into a staged table lie beside it, under this suffix
+
 
 def _with_key(df: DataFrame) -> DataFrame:
     return df.withColumns({"session_key": C.session_key("session_id"), "item_key": C.item_key("item_id")})
 
 
-def merge_staged(stored: DataFrame, new_raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Merge new raw log rows into stored staged rows.
+def merge_staged(new_raw: DataFrame, path: str) -> DataFrame:
+    """Merge new raw log rows into the staged table at ``path``; returns the dates they touch.
 
-    Returns ``(rows, dates)``: the complete staged rows of every date the new
-    rows touch, and those dates.  Per event key the earliest-ingested row
-    wins; a stored row wins ties, since appended rows always carry larger
-    event ids than the rows already staged.
+    Per event key the earliest-ingested row wins; a stored row wins ties,
+    since appended rows always carry larger event ids.  Rows with new keys
+    are added as new files.  A date is rewritten only where a new copy was
+    ingested before the stored one.  Merging the same rows again, after a
+    crash at any point, changes nothing more.
     """
-    new = stage_events(new_raw, keep=("event_id",))
-    dates = new.select("event_date").distinct()
-    old = stored.join(dates, "event_date", "left_semi")
+    spark = new_raw.sparkSession
+    finish_replacing(spark, path)
     key = ["event_date", *EVENT_KEY]
-    old_k = _with_key(old).withColumn("_old", F.lit(True))
-    new_k = _with_key(new).drop("event_id").withColumn("_old", F.lit(False))
-    both = old_k.unionByName(new_k)
-    from shoplens.operators.dedup import keep_first
-
-    merged = keep_first(both, key, [F.col("ingested_at").asc(), F.col("_old").desc()])
-    return merged.select(*S.STAGED_COLUMNS), dates
-
-
-def write_date_partitions(rows: DataFrame, path: str) -> None:
-    """Replace only the ``event_date`` partitions present in ``rows``, leaving all others.
-
-    The rows are checkpointed first, because they are computed from the very
-    partitions being replaced.
+    new = _with_key(stage_events(new_raw))
+    stored = _with_key(read_staged_table(spark, path))
+    touched = stored.join(new.select("event_date").distinct(), "event_date", "left_semi")
+    known = touched.select(*key, F.col("ingested_at").alias("_stored_at"))
+    new = new.join(known, key, "left").checkpoint(eager=True)  # as large as the new rows
+
+    earlier = new.where(F.col("ingested_at") < F.col("_stored_at"))
+    dates = earlier.select("event_date").distinct()
+    if not dates.isEmpty():
+        rest = stored.join(dates, "event_date", "left_semi").join(earlier.select(*key), key, "left_anti")
+        store.overwrite_table(rest.select(*S.STAGED_COLUMNS).unionByName(earlier.select(*S.STAGED_COLUMNS)),
+                              f"{path}{_REPLACING}")
+        finish_replacing(spark, path)
+    added = new.where(F.col("_stored_at").isNull()).select(*S.STAGED_COLUMNS)
+    added.hint("rebalance", "event_date").write.mode("append").partitionBy("event_date").parquet(path)
+    return new.select("event_date").distinct()
+
+
+def finish_replacing(spark: SparkSession, path: str) -> None:
+    """Put prepared dates in place of the stored ones.
+
+    They are stored beside the table until they are in place, so a crash in
+    between loses no row: the next merge calls this first.
     """
-    cut = rows.checkpoint(eager=True)
-    (cut.hint("rebalance", "event_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("event_date").parquet(path))
+    prepared = f"{path}{_REPLACING}"
+    if store.table_exists(spark, prepared):
+        rows = store.read_table(spark, prepared, S.STAGED_EVENTS)
+        if not rows.isEmpty():
+            store.replace_partitions(rows, path, "event_date")
+            store.overwrite_table(rows.limit(0), prepared)
 
 
 def read_staged_table(spark: SparkSession, path: str) -> DataFrame:
     """A stored staged table partitioned by ``event_date``, columns in staged order."""
-    from pyspark.sql import types as T
-
-    fields = [T.StructField(c, S.RAW_EVENTS[c].dataType) for c in S.STAGED_COLUMNS if c != "event_date"]
-    schema = T.StructType(fields + [T.StructField("event_date", T.DateType())])
-    return spark.read.schema(schema).parquet(path).select(*S.STAGED_COLUMNS)
+    return spark.read.schema(S.STAGED_EVENTS).parquet(path).select(*S.STAGED_COLUMNS)
 
 
 def publish_staged_view(spark: SparkSession, log_paths: Sequence[str], name: str = "staged_events") -> DataFrame:

@@ -10,15 +10,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.operators.contracts import evaluate_rules, load_rules, offending_rows
+from shoplens.operators.contracts import Rule, evaluate_rules, load_rules, offending_rows
 from shoplens.plans.marts import daily_metrics, funnel_daily
 from shoplens.plans.quality import dq_daily, status_snapshot
 from shoplens.plans.staging import stage_events
-from shoplens.schema import DEFAULT_DAYS
-from shoplens.sources.store import overwrite_table, read_table, upsert_by_key
+from shoplens.schema import DAILY_METRICS, DEFAULT_DAYS
+from shoplens.sources.store import overwrite_table, read_table, replace_partitions, upsert_by_key
 
 STORED_TABLES = ("staged", "daily_metrics", "funnel_daily", "dq_daily", "status_snapshots")
 
@@ -55,31 +55,32 @@ def run_and_store_contracts(layers: dict[str, DataFrame], rules: DataFrame, out_
     return read_table(layers["raw"].sparkSession, f"{out_dir}/contract_report")
 
 
-def store_failures(layers: dict[str, DataFrame], rules: Sequence, out_dir: str) -> list[str]:
-    """Keep each rule's offending rows whole in its own table, replacing the previous run's."""
-    written = []
-    for r in rules:
-        path = f"{out_dir}/contract_failures/rule_{r.rule_id}"
-        overwrite_table(offending_rows(layers[r.layer], r), path)
-        written.append(path)
+def store_failures(layers: dict[str, DataFrame], rules: Sequence[Rule], out_dir: str) -> dict[str, str]:
+    """Keep the offending rows of all rules whole, in place of the previous run's.
+
+    Returns the table of each layer; in it every rule has a folder of its own.
+    """
+    written = {}
+    for layer in sorted({r.layer for r in rules}):
+        written[layer] = f"{out_dir}/contract_failures/{layer}"
+        broken = offending_rows(layers[layer], [r for r in rules if r.layer == layer])
+        overwrite_table(broken, written[layer], partition_by=["rule_id"])
     return written
 
 
-def refresh_window(
-    stored: DataFrame,
-    staged: DataFrame,
-    dates: Sequence,
-    as_of,
-    days: int = DEFAULT_DAYS,
-) -> DataFrame:
-    """The daily metrics table with only ``dates`` recomputed.
+def refresh_window(path: str, staged: DataFrame, dates: Sequence, as_of, days: int = DEFAULT_DAYS) -> None:
+    """Recompute only ``dates`` of the daily metrics stored by day under ``path``.
 
-    Rows of other days pass through untouched, old ``updated_at`` included;
-    a recomputed date without staged rows disappears.  Only the staged rows
-    of ``dates`` are read, so on a date-partitioned staged table the scan
-    prunes to those partitions.
+    The files of other days are not touched.  A date without staged rows is
+    stored as an empty mark, which ``read_days`` leaves out.  Only the staged
+    rows of ``dates`` are read, so on a date-partitioned staged table the
+    scan prunes to those partitions.
     """
-    date_list = list(dates)
-    keep = stored.where(~F.col("dt").isin(date_list))
-    fresh = daily_metrics(staged.where(F.col("event_date").isin(date_list)), as_of, days)
-    return keep.unionByName(fresh)
+    chosen = staged.sparkSession.createDataFrame([(d,) for d in dates], "dt date")
+    fresh = daily_metrics(staged.where(F.col("event_date").isin(list(dates))), as_of, days)
+    replace_partitions(chosen.join(fresh, "dt", "left"), path, "dt")
+
+
+def read_days(spark: SparkSession, path: str) -> DataFrame:
+    """The daily metrics stored by day under ``path``."""
+    return spark.read.schema(DAILY_METRICS).parquet(path).where(F.col("dau").isNotNull()).select(*DAILY_METRICS.names)

@@ -91,6 +91,9 @@ STAGED_COLUMNS = (
     "source",
     "ingested_at",
 )
+STAGED_EVENTS = T.StructType(
+    [T.StructField("event_date", T.DateType()) if c == "event_date" else RAW_EVENTS[c] for c in STAGED_COLUMNS]
+)
 
 STATUS_HISTORY = T.StructType(
     [

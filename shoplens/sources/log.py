@@ -7,7 +7,7 @@ rewritten, so readers of earlier files are not disturbed.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens import schema as S
@@ -20,9 +20,9 @@ def producer_order() -> list[Column]:
     return [F.col("sent_at").asc_nulls_first(), F.col("event_time").asc_nulls_first()]
 
 
-def next_event_id(log: DataFrame) -> Column:
-    """One above the largest ``event_id`` in the log (1 for an empty log), as a scalar subquery."""
-    return log.select((F.coalesce(F.max("event_id"), F.lit(0)) + 1).alias("next_id")).scalar()
+def next_event_id(log: DataFrame) -> int:
+    """One above the largest ``event_id`` in the log (1 for an empty log)."""
+    return (log.agg(F.max("event_id")).first()[0] or 0) + 1
 
 
 def assign_event_ids(batches: DataFrame, start: int | Column = 1) -> DataFrame:
@@ -49,10 +49,10 @@ def rejected_rows(batches: DataFrame) -> DataFrame:
     return batches.where(F.col("event_time").isNull())
 
 
-def prepare_append(batches: DataFrame, log: DataFrame) -> DataFrame:
-    """Log rows for every producer row with an event time, ids above the log's."""
+def prepare_append(batches: DataFrame, start: int) -> DataFrame:
+    """Log rows for every producer row with an event time, numbered from ``start``."""
     accepted = batches.where(F.col("event_time").isNotNull())
-    return to_log_rows(assign_event_ids(accepted, next_event_id(log)))
+    return to_log_rows(assign_event_ids(accepted, start))
 
 
 def append_events(batches: DataFrame, log: DataFrame, append_dir: str, rejects_dir: str | None = None) -> DataFrame:
@@ -61,9 +61,7 @@ def append_events(batches: DataFrame, log: DataFrame, append_dir: str, rejects_d
     Rows without an event time are not appended; when ``rejects_dir`` is
     given they are written there for inspection.
     """
-    rows = prepare_append(batches, log)
-    # Cut lineage to the log before writing into a folder that is part of it.
-    rows = rows.checkpoint(eager=True)
+    rows = prepare_append(batches, next_event_id(log))
     rows.write.mode("append").parquet(append_dir)
     if rejects_dir is not None:
         rejected_rows(batches).write.mode("append").parquet(rejects_dir)
@@ -73,17 +71,18 @@ def append_events(batches: DataFrame, log: DataFrame, append_dir: str, rejects_d
 def first_arrivals(batches: DataFrame, stored_batch_ids: DataFrame | None = None) -> DataFrame:
     """Rows of each batch id's first arrival, leaving out batch ids already stored.
 
-    A retry repeats all rows of its batch, and a batch may itself hold equal
-    rows.  So the rarest row of a batch occurs once per arrival, and every row
-    is kept as often as one arrival holds it.
+    A retry repeats the rows of its batch, and a batch may itself hold equal
+    rows.  Most rows are unlike all others, so the most common number of
+    copies (the smallest if tied) is how often the batch arrived, and every
+    row is kept as often as one arrival holds it.
     """
     fresh = batches
     if stored_batch_ids is not None:
         fresh = fresh.join(stored_batch_ids.select("batch_id"), "batch_id", "left_anti")
     counted = fresh.groupBy(*fresh.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    arrivals = F.min("_copies").over(Window.partitionBy("batch_id"))
-    once = counted.withColumn("_copies", F.floor(F.col("_copies") / arrivals).cast("int"))
-    return once.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*fresh.columns)
+    arrivals = counted.groupBy("batch_id").agg(F.mode("_copies", deterministic=True).alias("_arrivals"))
+    once = counted.join(arrivals, "batch_id").withColumn("_copies", F.ceil(F.col("_copies") / F.col("_arrivals")))
+    return once.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "_copies"))).select(*fresh.columns)
 
 
 def reload_events(backfill: DataFrame, path: str) -> DataFrame:

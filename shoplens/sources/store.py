@@ -111,6 +111,15 @@ def overwrite_table(
     return target
 
 
+def replace_partitions(df: DataFrame, path: str, column: str) -> None:
+    """Write the partitions of ``column`` that ``df`` holds in place of the stored ones; others stay as they are.
+
+    ``df`` must not be computed from the partitions it replaces.
+    """
+    (df.hint("rebalance", column).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(column).parquet(path))
+
+
 def upsert_by_key(new: DataFrame, path: str, key: list[str]) -> str:
     """Replace stored rows whose key matches a new row, keep the others, add the new rows.
 

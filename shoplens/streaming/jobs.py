@@ -6,8 +6,8 @@ job restarted from it resumes where it stopped.
 
 Exactly-once appends use ``foreachBatch``: micro-batch (epoch) ``e`` is
 written to its own folder ``epoch-<e>`` with ``overwrite``, and its ids start
-above the log as it stood before ``e`` (the base log plus the folders of
-earlier epochs).  A micro-batch replayed after a failure therefore produces
+above those of the epoch before it, so the log itself is read only when a
+stream starts.  A micro-batch replayed after a failure therefore produces
 the same rows with the same ids and replaces its own folder instead of
 adding a second copy.
 
@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens import schema as S
+from shoplens.functions.cleaning import utc_date
 from shoplens.operators.contracts import ACCEPTED_VALUES, NOT_NULL, Rule, not_accepted
 from shoplens.operators.ticks import distinct_ticks, snapshots_at_ticks
 from shoplens.plans import incremental, marts, quality
@@ -50,21 +51,25 @@ def _epoch_dir(append_dir: str, epoch: int) -> str:
     return f"{append_dir}/{_EPOCH_PREFIX}{epoch:012d}"
 
 
-def _earlier_epochs(spark: SparkSession, append_dir: str, epoch: int) -> list[str]:
-    out = []
-    for name in store.list_children(spark, append_dir):
+def _next_event_id(spark: SparkSession, append_dir: str, epoch: int, first_id: int) -> int:
+    """One above the last id of the newest earlier epoch with rows, or ``first_id``."""
+    for name in sorted(store.list_children(spark, append_dir), reverse=True):
         if name.startswith(_EPOCH_PREFIX) and int(name[len(_EPOCH_PREFIX):]) < epoch:
-            out.append(f"{append_dir}/{name}")
-    return out
+            following = L.next_event_id(E.read_events(spark, f"{append_dir}/{name}"))
+            if following > 1:
+                return following
+    return first_id
 
 
-def append_epoch(batch: DataFrame, epoch: int, base_log: Sequence[str], append_dir: str) -> DataFrame:
-    """Append one micro-batch to the log idempotently; returns the rows as stored."""
+def append_epoch(batch: DataFrame, epoch: int, first_id: int, append_dir: str) -> DataFrame:
+    """Append one micro-batch to the log idempotently; returns the rows as stored.
+
+    ``first_id`` is the first id above the log that the stream adds to.
+    """
     spark = batch.sparkSession
-    log = E.read_events(spark, *base_log, appended=_earlier_epochs(spark, append_dir, epoch))
-    rows = L.prepare_append(batch, log).checkpoint(eager=True)
+    start = _next_event_id(spark, append_dir, epoch, first_id)
     target = _epoch_dir(append_dir, epoch)
-    rows.write.mode("overwrite").parquet(target)
+    L.prepare_append(batch, start).write.mode("overwrite").parquet(target)
     return E.read_events(spark, target)
 
 
@@ -79,8 +84,10 @@ def _run(writer, checkpoint: str, available_now: bool):
 def stream_ingest(stream: DataFrame, base_log: Sequence[str], append_dir: str, checkpoint: str,
                   available_now: bool = True):
     """Continuously append arriving producer rows to the log (exactly once per row)."""
+    first_id = L.next_event_id(E.read_events(stream.sparkSession, *base_log))
+
     def each(batch: DataFrame, epoch: int) -> None:
-        append_epoch(batch, epoch, base_log, append_dir)
+        append_epoch(batch, epoch, first_id, append_dir)
 
     return _run(stream.writeStream.foreachBatch(each), checkpoint, available_now)
 
@@ -91,11 +98,12 @@ def build_marts(staged: DataFrame, out_dir: str, as_of, days: int) -> None:
     store.overwrite_table(quality.dq_daily(staged, as_of, days), f"{out_dir}/dq_daily")
 
 
-def _replace_days(path: str, fresh: DataFrame, dates: DataFrame) -> None:
-    spark = fresh.sparkSession
-    old = store.read_table(spark, path)
-    days = dates.select(F.col("event_date").alias("dt"))
-    store.overwrite_table(old.join(days, "dt", "left_anti").unionByName(fresh).checkpoint(eager=True), path)
+def _replace_days(path: str, fresh: DataFrame, dates: DataFrame, now, days: int) -> None:
+    """Put ``fresh`` in place of the stored ``dates``; the other days of the window are as of ``now`` too."""
+    old = store.read_table(fresh.sparkSession, path).withColumn("updated_at", F.lit(now).cast("timestamp"))
+    in_window = old.where(F.col("dt") >= F.date_sub(utc_date(F.lit(now)), days))
+    kept = in_window.join(dates.select(F.col("event_date").alias("dt")), "dt", "left_anti")
+    store.overwrite_table(kept.unionByName(fresh), path)
 
 
 def stream_marts(stream: DataFrame, base_log: Sequence[str], append_dir: str, out_dir: str,
@@ -106,8 +114,8 @@ def stream_marts(stream: DataFrame, base_log: Sequence[str], append_dir: str, ou
     Each micro-batch then merges its rows into the staged table and rewrites
     the marts' rows for the dates it touched.  ``as_of`` is the clock value of
     the reporting window, or a function that is asked once per micro-batch;
-    replaying a micro-batch finds
-    its rows already merged and changes nothing.
+    days that have left the window leave the tables.  Replaying a micro-batch
+    finds its rows already merged and changes nothing.
     """
     spark = stream.sparkSession
     clock = as_of if callable(as_of) else lambda: as_of
@@ -115,18 +123,18 @@ def stream_marts(stream: DataFrame, base_log: Sequence[str], append_dir: str, ou
     # A crash may have left only some of the tables, so all must be there.
     if not all(store.table_exists(spark, f"{out_dir}/{name}") for name in ("daily_metrics", "funnel_daily", "dq_daily")):
         log = E.read_events(spark, *base_log, appended=[append_dir])
-        incremental.write_date_partitions(stage_events(log), staged_path)
+        store.replace_partitions(stage_events(log), staged_path, "event_date")
         build_marts(incremental.read_staged_table(spark, staged_path), out_dir, clock(), days)
 
+    first_id = L.next_event_id(E.read_events(spark, *base_log))
+
     def each(batch: DataFrame, epoch: int) -> None:
-        rows, now = append_epoch(batch, epoch, base_log, append_dir), clock()
-        merged, dates = incremental.merge_staged(incremental.read_staged_table(spark, staged_path), rows)
-        dates = dates.checkpoint(eager=True)
-        incremental.write_date_partitions(merged, staged_path)
+        rows, now = append_epoch(batch, epoch, first_id, append_dir), clock()
+        dates = incremental.merge_staged(rows, staged_path)
         touched = incremental.read_staged_table(spark, staged_path).join(dates, "event_date", "left_semi")
-        _replace_days(f"{out_dir}/daily_metrics", marts.daily_metrics(touched, now, days), dates)
-        _replace_days(f"{out_dir}/funnel_daily", marts.funnel_daily(touched, now, days), dates)
-        _replace_days(f"{out_dir}/dq_daily", quality.dq_daily(touched, now, days), dates)
+        _replace_days(f"{out_dir}/daily_metrics", marts.daily_metrics(touched, now, days), dates, now, days)
+        _replace_days(f"{out_dir}/funnel_daily", marts.funnel_daily(touched, now, days), dates, now, days)
+        _replace_days(f"{out_dir}/dq_daily", quality.dq_daily(touched, now, days), dates, now, days)
 
     return _run(stream.writeStream.foreachBatch(each), checkpoint, available_now)
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shoplens import jobs
 from shoplens import schema as S
 from shoplens.operators.contracts import load_rules
-from shoplens.plans import approx, marts, refresh, staging
+from shoplens.plans import approx, incremental, marts, refresh, staging
 from shoplens.sources import events as E
 from shoplens.sources import log as L
 from shoplens.sources import store
@@ -180,6 +180,41 @@ def test_upsert_is_idempotent(spark):
     assert sorted(tuple(r) for r in store.read_table(spark, path).collect()) == [(1, "a"), (2, "c")]
 
 
+def test_refresh_window_leaves_other_days_alone(spark, tmp_path):
+    """Of three stored days one is recomputed and one has no events any more."""
+    day = [dt.date(2026, 3, d) for d in (1, 2, 3)]
+    stored = [(d, 9, 9, 9, None, None, S.DEFAULT_AS_OF) for d in day]
+    path = str(tmp_path / "days")
+    store.replace_partitions(spark.createDataFrame(stored, S.DAILY_METRICS), path, "dt")
+    untouched = sorted((tmp_path / "days" / "dt=2026-03-01").iterdir())
+    event = (1, dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc), 1, "s", "view", *[None] * 8, S.DEFAULT_AS_OF)
+    staged = staging.stage_events(spark.createDataFrame([event], S.RAW_EVENTS))
+    refresh.refresh_window(path, staged, day[1:], S.DEFAULT_AS_OF)
+    assert sorted((r.dt, r.dau) for r in refresh.read_days(spark, path).collect()) == [(day[0], 9), (day[1], 1)]
+    assert sorted((tmp_path / "days" / "dt=2026-03-01").iterdir()) == untouched
+
+
+def test_merge_survives_a_stop_while_dates_are_replaced(spark, tmp_path, monkeypatch):
+    """A copy ingested earlier replaces the stored one, though the first attempt stops halfway."""
+    at = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+
+    def log(*rows):
+        return spark.createDataFrame(
+            [(i, at, user, "s", "view", *[None] * 8, at + dt.timedelta(hours=late)) for i, user, late in rows], S.RAW_EVENTS)
+
+    old, new, path = log((1, 1, 5), (2, 2, 5)), log((3, 1, 1), (4, 2, 5), (5, 3, 9)), str(tmp_path / "staged")
+    store.replace_partitions(staging.stage_events(old), path, "event_date")
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        def stop(*_):
+            raise InterruptedError
+        patch.setattr(store, "replace_partitions", stop)
+        incremental.merge_staged(new, path)
+    for _ in range(2):
+        incremental.merge_staged(new, path)
+        merged = incremental.read_staged_table(spark, path)
+        assert sorted(merged.collect()) == sorted(staging.stage_events(old.unionByName(new)).collect())
+
+
 def test_refresh_window_equals_full_rebuild(spark, sf001):
     out = {r.dt: r for r in jobs.refresh_window_job(spark, sf001).collect()}
     full = {r.dt: r for r in jobs.daily_metrics_job(spark, sf001).collect()}
