@@ -176,7 +176,8 @@ def store_contract_failures_job(spark: SparkSession, tables_dir: str) -> DataFra
     out = store.new_run_dir(spark, "contract_failures")
     stored = refresh.store_failures({"raw": _raw(spark, tables_dir)}, chosen, out)
     columns = "rule_id long, event_id long"
-    return store.read_table(spark, stored["raw"], columns) if stored else spark.createDataFrame([], columns)
+    found = store.read_table(spark, stored["raw"], columns) if stored else spark.createDataFrame([], columns)
+    return found.select("rule_id", "event_id")
 
 
 # -- dashboards and operator checks ------------------------------------------
