@@ -1,8 +1,10 @@
 """Personal data: fixed formats, and identifiers that only their context gives away.
 
 Formats (e-mail and IP addresses, card and phone numbers) are found in every
-text and serve as seeds.  The words around a seed are lexical patterns.  Other
-words with digits are candidates that share patterns with seeds.  Patterns and
+text and serve as seeds.  The words around a seed are lexical patterns, and so
+is the way a card or phone number is written.  Candidates share patterns with
+seeds: other words with digits, and numbers that a format missed because another
+number follows or precedes them.  Patterns and
 instances form a bipartite graph: a pattern is as trustworthy as the instances
 it surrounds, a candidate as its patterns.  Spark scores both sides in turn, and
 candidates that end up trusted are reported as the kind that their patterns hold.
@@ -33,6 +35,7 @@ _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]+")
 _CARD = re.compile(r"(?<![0-9])[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _CANDIDATE = re.compile(r"[^\s\"'()<>,;=]*[0-9][^\s\"'()<>,;=]*[^\s\"'()<>,;=.:!?]")
+_DIGITS = re.compile("[0-9]+")
 _AROUND = 60
 
 Span = tuple[str, int, int]
@@ -56,16 +59,42 @@ def _emails(text: str) -> Iterator[Span]:
         at = text.find("@", max(at + 1, done))
 
 
+def _is_card(value: str) -> bool:
+    digits = value.replace(" ", "").replace("-", "")
+    return 16 <= len(digits) <= 19 and _luhn(digits)
+
+
+def _is_phone(value: str) -> bool:
+    return 8 <= sum(map(str.isdigit, value)) <= 15
+
+
+def _matches(text: str) -> tuple[list[Span], list[Span]]:
+    """Spans of the fixed formats by kind and start, and the card and phone matches that fail their check."""
+    found, failed = list(_emails(text)), []
+    found += [("ip", *m.span()) for m in _IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m[0].split("."))]
+    for kind, form, valid in (("card", _CARD, _is_card), ("phone", _PHONE, _is_phone)):
+        for m in form.finditer(text):
+            (found if valid(m[0]) else failed).append((kind, *m.span()))
+    return found, failed
+
+
 def formatted(text: str) -> list[Span]:
     """Spans of the fixed formats (kind, start, end) in code points, by kind and start."""
-    found = list(_emails(text))
-    found += [("ip", *m.span()) for m in _IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m[0].split("."))]
-    for m in _CARD.finditer(text):
-        digits = m[0].replace(" ", "").replace("-", "")
-        if 16 <= len(digits) <= 19 and _luhn(digits):
-            found.append(("card", *m.span()))
-    found += [("phone", *m.span()) for m in _PHONE.finditer(text) if 8 <= sum(map(str.isdigit, m[0])) <= 15]
-    return found
+    return _matches(text)[0]
+
+
+def _hidden(text: str, failed: list[Span]) -> Iterator[tuple[int, int]]:
+    """Parts of failed matches that pass the check by themselves, such as a phone number with another number after it."""
+    for kind, start, end in failed:
+        valid = _is_card if kind == "card" else _is_phone
+        groups = [m.span() for m in _DIGITS.finditer(text, start, end)]
+        if len(groups) == 1:
+            continue
+        if kind == "phone":  # begins with its plus sign
+            yield from ((start, to) for _, to in groups[:15] if valid(text[start:to]))
+        else:
+            yield from ((at, to) for i, (at, _) in enumerate(groups) for _, to in groups[i:i + 19]
+                        if 16 <= to - at < 38 and valid(text[at:to]))
 
 
 def _patterns(text: str, start: int, end: int) -> list[str]:
@@ -78,7 +107,7 @@ def _patterns(text: str, start: int, end: int) -> list[str]:
 
 def _examined(text: str) -> list[dict]:
     """Seeds, and candidates without a kind, each with its patterns."""
-    seeds = formatted(text)
+    seeds, failed = _matches(text)
     taken = sorted((start, end) for _, start, end in seeds)
     spans: list[tuple[str | None, int, int]] = list(seeds)
     i = 0
@@ -87,8 +116,15 @@ def _examined(text: str) -> list[dict]:
             i += 1
         if i == len(taken) or taken[i][0] >= m.end():
             spans.append((None, *m.span()))
-    return [{"kind": kind, "start": start, "end": end, "instance": text[start:end].lower(), "patterns": _patterns(text, start, end)}
-            for kind, start, end in spans]
+    hidden = set(_hidden(text, failed)) if failed else set()
+    spans += [(None, *span) for span in sorted(hidden - {span[1:] for span in spans})]
+    found = []
+    for kind, start, end in spans:
+        value, patterns = text[start:end], _patterns(text, start, end)
+        if kind in ("card", "phone") or (start, end) in hidden:
+            patterns.append(_DIGITS.sub(lambda m: "0" * len(m[0]), value))
+        found.append({"kind": kind, "start": start, "end": end, "instance": value.lower(), "patterns": patterns})
+    return found
 
 
 _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("instance", pa.string()),
@@ -105,8 +141,8 @@ def _examine(text: Column) -> Column:
     return examine(text)
 
 
-def trusted_candidates(found: DataFrame, rounds: int = ROUNDS) -> DataFrame:
-    """Score the graph of patterns and instances: instance and kind of the candidates that are trusted.
+def trusted_instances(found: DataFrame, rounds: int = ROUNDS) -> DataFrame:
+    """Score the graph of patterns and instances: instance and kind of those that are trusted, seeds included.
 
     ``found`` has kind (null for candidates), instance and patterns.  Every
     distinct instance counts once, however many texts repeat it.
@@ -126,8 +162,7 @@ def trusted_candidates(found: DataFrame, rounds: int = ROUNDS) -> DataFrame:
         judged = (candidates.join(patterns.select("pattern", "kind", "trust"), "pattern")
                   .groupBy("instance", "kind").agg((1 - F.exp(F.sum(F.log(F.greatest(1 - F.col("trust"), F.lit(1e-6)))))).alias("trust")))
         scored = store(known.unionByName(judged), "pattern-scores")
-    best = scored.join(known.select("instance"), "instance", "left_anti").groupBy("instance").agg(
-        F.max(F.struct("trust", "kind")).alias("best"))
+    best = scored.groupBy("instance").agg(F.max(F.struct("trust", "kind")).alias("best"))
     return best.where(F.col("best.trust") >= TRUSTED).select("instance", "best.kind")
 
 
@@ -143,7 +178,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
                      .select(F.col("doc_id").cast("long"), _examine(F.col("text").cast("string")).alias("found"))
                      .dropDuplicates(["doc_id"]), "personal-data")
     each = examined.select("doc_id", F.explode("found").alias("f")).select("doc_id", "f.*")
-    trusted = trusted_candidates(each.select("kind", "instance", "patterns"))
+    trusted = trusted_instances(each.select("kind", "instance", "patterns"))
     context = (each.where(F.col("kind").isNull()).drop("kind").join(trusted, "instance").groupBy("doc_id")
                .agg(F.collect_list(F.struct("kind", "start", "end", F.lit(False).alias("seed"))).alias("context")))
     seeds = F.transform(F.filter("found", lambda f: f["kind"].isNotNull()),
