@@ -5,13 +5,15 @@ that are present in both.  A bounded sample of labelled documents trains kernel
 ridge regression, one language against the rest, on the Nystroem features that
 a set of landmark documents spans.  The model is linear in the landmarks'
 kernels, so a batch of documents is scored by one product of its presence
-matrix with the landmarks' weighted presence.
+matrix with the landmarks' weighted presence.  Long texts fill most n-gram
+slots in any language, so they are scored in pieces.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -26,9 +28,17 @@ LENGTHS = (2, 3, 4)
 SAMPLE, LANDMARKS = 250, 50
 RIDGE = 1e-3
 UNKNOWN = "und"
+#: Characters that are scored at once; longer texts get the mean of their pieces.
+PIECE = 2000
 _BATCH = 128
 
 
+def pieces(text: str) -> list[str]:
+    """A text in as few pieces of about equal length as ``PIECE`` allows."""
+    n = max(1, -(-len(text) // PIECE))
+    return [text[i * len(text) // n:(i + 1) * len(text) // n] for i in range(n)]
+
+
 def presence(text: str) -> np.ndarray:
     """Which n-gram slots a text fills."""
     found = np.zeros(SLOTS, bool)
@@ -51,9 +61,19 @@ class LanguageModel:
     weights: np.ndarray
 
     def score(self, texts: np.ndarray) -> np.ndarray:
-        """Regression values, near 1 for the right language and -1 for others."""
+        """Regression values, near 1 for the right language and 0 for others, known or not."""
         return texts @ self.weights / np.sqrt(np.maximum(texts.sum(axis=1, keepdims=True), 1))
 
+    def score_whole(self, texts: list[str]) -> np.ndarray:
+        """Mean regression values of the pieces of each text."""
+        total, counts = np.zeros((len(texts), len(self.languages))), np.zeros((len(texts), 1))
+        cut = ((i, piece) for i, text in enumerate(texts) for piece in pieces(text))
+        while part := list(islice(cut, _BATCH)):
+            rows = [i for i, _ in part]
+            np.add.at(total, rows, self.score(np.array([presence(piece) for _, piece in part], np.float32)))
+            np.add.at(counts, rows, 1)
+        return total / counts
+
 
 def train(texts: np.ndarray, labels: list[str], landmarks: np.ndarray) -> LanguageModel:
     """Kernel ridge regression of presence rows, with ``landmarks`` (a mask of rows) for the Nystroem features.
@@ -67,7 +87,7 @@ def train(texts: np.ndarray, labels: list[str], landmarks: np.ndarray) -> Langua
     root = vectors / np.sqrt(np.maximum(values, 1e-6 * values.max()))
     features = unit @ chosen.T @ root
     languages = sorted(set(labels))
-    targets = np.where(np.array(labels)[:, None] == np.array(languages), 1.0, -1.0)
+    targets = np.where(np.array(labels)[:, None] == np.array(languages), 1.0, 0.0)
     # Rare languages count as much as common ones.
     weight = np.sqrt(1 / np.array([labels.count(x) for x in labels]))[:, None]
     a, b = features * weight, targets * weight
@@ -79,7 +99,7 @@ def fit(labelled: DataFrame, sample: int = SAMPLE, landmarks: int = LANDMARKS) -
     """Learn from documents with a non-null ``lang``; None if there are none.
 
     At most ``sample`` documents per language, chosen by a hash of their id,
-    reach the driver, as bits.
+    reach the driver, as the bits of one piece each.
     """
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     ids = (labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
@@ -89,7 +109,7 @@ def fit(labelled: DataFrame, sample: int = SAMPLE, landmarks: int = LANDMARKS) -
 
     def bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            packed = [np.packbits(presence(t.as_py())).tobytes() for t in batch["text"]]
+            packed = [np.packbits(presence(pieces(t.as_py())[0])).tobytes() for t in batch["text"]]
             yield pa.RecordBatch.from_arrays([batch["_rank"], batch["lang"], pa.array(packed, pa.binary())], ["rank", "lang", "bits"])
 
     rows = sorted(chosen.mapInArrow(bits, "rank int, lang string, bits binary").collect(), key=lambda r: (r["lang"], r["rank"]))
@@ -102,6 +122,7 @@ def fit(labelled: DataFrame, sample: int = SAMPLE, landmarks: int = LANDMARKS) -
 def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
     """Add lang_pred and score (0 to 1) to every row, from its whole text.
 
+    The score is near 0 for texts unlike any language that the model knows.
     Null texts and texts without letters are ``und`` with score 0, as is
     everything if there is no model.  Columns of those names are replaced.
     """
@@ -117,8 +138,8 @@ def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
                 names, best = [UNKNOWN] * len(part), np.zeros(len(part))
                 if any(lettered):
                     rows = np.flatnonzero(lettered)
-                    values = model.score(np.array([presence(part[i]) for i in rows], np.float32))
-                    best[rows] = np.clip((values.max(axis=1) + 1) / 2, 0, 1)
+                    values = model.score_whole([part[i] for i in rows])
+                    best[rows] = np.clip(values.max(axis=1), 0, 1)
                     for i, k in zip(rows, values.argmax(axis=1), strict=True):
                         names[i] = model.languages[k]
                 languages += names
