@@ -195,17 +195,26 @@ def listed(spans: Column) -> Column:
 
 
 def masked(text: Column, spans: Column) -> Column:
-    """The text with each span replaced by its kind in angle brackets; of spans that overlap, the first counts."""
+    """The text with each span replaced by its kind in angle brackets.
+
+    Spans that overlap are replaced together, by the kind of the longest.
+    """
 
     @F.arrow_udf("string")
     def mask(texts: pa.Array, found: pa.Array) -> pa.Array:
         out = []
         for text, spans in zip(texts.to_pylist(), found.to_pylist(), strict=True):
-            parts, done = [], 0
+            merged: list[tuple[int, int, int, str]] = []  # start, end, length of the longest span and its kind
             for start, end, kind in sorted((s["start"], s["end"], s["kind"]) for s in spans or () if text):
-                if start >= done:
-                    parts += [text[done:start], f"<{kind}>"]
-                    done = end
+                if merged and start < merged[-1][1]:
+                    first, last, longest, named = merged.pop()
+                    merged.append((first, max(last, end), *((end - start, kind) if end - start > longest else (longest, named))))
+                else:
+                    merged.append((start, end, end - start, kind))
+            parts, done = [], 0
+            for start, end, _, kind in merged:
+                parts += [text[done:start], f"<{kind}>"]
+                done = end
             out.append(text if text is None else "".join([*parts, text[done:]]))
         return pa.array(out, pa.string())
 
