@@ -138,11 +138,12 @@ def robust_estimates(vectors: DataFrame, steps: int = STEPS) -> DataFrame:
     n = len(FEATURES)
     middle = vectors.groupBy("group").agg(*[F.percentile_approx(F.col("x")[i], 0.5).alias(f"m{i}") for i in range(n)])
     zero = [F.lit(0.0).alias(f"c{i}_{j}") for i in range(n) for j in range(i + 1)]
-    found = _whitening(middle.select("*", *zero))
+    # Stored estimates are small, so that vectors can meet them where they are: the largest group has all of them.
+    found = store(_whitening(middle.select("*", *zero)), "quality-estimates")
     for _ in range(steps):
-        measured = vectors.join(found, "group").select("group", "x", _distance().alias("d"))
-        half = measured.groupBy("group").agg(F.percentile_approx("d", 0.5).alias("half"))
-        found = store(_estimates(measured.join(half, "group").where(F.col("d") <= F.col("half")), 1 / _UNDERSTATED),
+        half = vectors.join(found, "group").groupBy("group").agg(F.percentile_approx(_distance(), 0.5).alias("half"))
+        core = store(found.join(half, "group"), "quality-cores")
+        found = store(_estimates(vectors.join(core, "group").where(_distance() <= F.col("half")), 1 / _UNDERSTATED),
                       "quality-estimates")
     return found
 
@@ -153,7 +154,9 @@ def judge(docs: DataFrame, cutoff: float = CUTOFF, least_group: int = LEAST_GROU
     A document fails the base rules with under 50 words or with over half of
     its words in repeated windows; null and empty texts do.  Otherwise it is
     kept unless its distance passes ``cutoff``.  A null language or source is a
-    group like any other.  One row comes back for each row of ``docs``.
+    group like any other.  A source with under ``least_group`` sound documents
+    is measured against all of its language, and a language with fewer against
+    all documents.  One row comes back for each row of ``docs``.
     """
     counts = text_statistics(docs).withColumn(
         "base_failed", (F.col("n_words") < LEAST_WORDS) | (F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words")))
@@ -168,7 +171,14 @@ def judge(docs: DataFrame, cutoff: float = CUTOFF, least_group: int = LEAST_GROU
               .select("lang", "source", group.alias("group")))
     g = groups.select(F.col("lang").alias("_l"), F.col("source").alias("_s"), "group")
     grouped = stored.join(g, stored["lang"].eqNullSafe(g["_l"]) & stored["source"].eqNullSafe(g["_s"]), "left").drop("_l", "_s")
-    found = robust_estimates(grouped.where(~F.col("base_failed")).select("group", "x"))
+    # A shared estimate comes from every document it stands for, not only from those that are measured by it.
+    used = groups.select("group").distinct()
+    members = (sizes.select("lang", "source", F.explode(F.array_distinct(F.array(F.concat_ws("\x00", lang, source), lang, F.lit("")))).alias("group"))
+               .join(used, "group").groupBy("lang", "source").agg(F.collect_list("group").alias("groups"))
+               .select(F.col("lang").alias("_l"), F.col("source").alias("_s"), "groups"))
+    vectors = (sound.join(members, sound["lang"].eqNullSafe(members["_l"]) & sound["source"].eqNullSafe(members["_s"]))
+               .select(F.explode("groups").alias("group"), "x"))
+    found = robust_estimates(store(vectors, "quality-vectors"))
     judged = grouped.join(found, "group", "left").withColumn("distance", _distance())
     return judged.select(
         "doc_id", "lang", "source", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
