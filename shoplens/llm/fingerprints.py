@@ -1,6 +1,7 @@
 """Document fingerprints from closed syncmers.
 
-A text is read as a run of words (long ones in chunks).  Of all windows of
+A text is read as a run of words.  Where white space is missing, as in Chinese
+or encoded data, every character begins a word that overlaps the next.  Of all windows of
 ``WINDOW`` words, those are anchors whose least inner pair of words lies at
 their start or end.  That depends on nothing outside the window, so an edit
 only moves the anchors it touches and two texts choose the same windows in
@@ -20,8 +21,10 @@ from shoplens.llm.text import let
 WINDOW, INNER = 4, 2
 #: Hashes in a fingerprint.
 SKETCH = 64
-#: A run without white space is read in chunks of this many characters.
+#: A longer run without white space is read as overlapping words of this many characters.
 CHUNK = 16
+#: Finds whole words up to that length, and in longer runs each character; the group holds the word that begins there.
+_WORDS = rf"(?=([^\x20\x09-\x0D]{{1,{CHUNK}}}))(?:(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D]{{1,{CHUNK}}}+(?![^\x20\x09-\x0D])|[^\x20\x09-\x0D])"
 #: Documents are dealt out by blocks of this many ids, to find each one's neighbour.
 IDS = 256
 
@@ -49,7 +52,7 @@ def anchors(text: Column) -> Column:
         return (F.when(F.size(w) >= WINDOW, let(inner, chosen))
                 .when(F.size(w) > 0, whole).otherwise(F.slice(whole, 1, 0)))
 
-    return let(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(rf"[^\x20\x09-\x0D]{{1,{CHUNK}}}"), F.lit(0)), of_words)
+    return let(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_WORDS), F.lit(1)), of_words)
 
 
 def sketch(found: Column) -> Column:
