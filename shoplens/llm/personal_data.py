@@ -23,6 +23,7 @@ from shoplens.llm.text import store
 
 #: Kinds in the order in which spans are listed.
 KINDS = ("email", "ip", "card", "phone")
+#: Rounds of scoring after which trusted candidates count as known; they are repeated until nothing new is found.
 ROUNDS = 3
 #: Distinct instances that a pattern needs, and the score from which patterns and candidates are trusted.
 SUPPORT = 5
@@ -145,25 +146,32 @@ def trusted_instances(found: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     """Score the graph of patterns and instances: instance and kind of those that are trusted, seeds included.
 
     ``found`` has kind (null for candidates), instance and patterns.  Every
-    distinct instance counts once, however many texts repeat it.
+    distinct instance counts once, however many texts repeat it.  What is
+    found makes further patterns trusted, until no more follows.
     """
     edges = store(found.select(F.explode("patterns").alias("pattern"), "instance", "kind").distinct(), "pattern-edges")
     seeds = edges.where(F.col("kind").isNotNull())
-    support = edges.groupBy("pattern").agg(F.countDistinct("instance").alias("n"), F.count("kind").alias("seeds"))
-    # A pattern without a seed can't become trusted, one without a candidate finds nothing.
-    useful = support.where((F.col("n") >= SUPPORT) & (F.col("seeds") > 0)).select("pattern", "n")
+    # A pattern without a seed can become trusted by what others find.
+    useful = edges.groupBy("pattern").agg(F.countDistinct("instance").alias("n")).where(F.col("n") >= SUPPORT)
     graph = store(edges.join(useful, "pattern"), "pattern-graph")
-    candidates = graph.where(F.col("kind").isNull()).drop("kind")
     known = seeds.select("instance", "kind", F.lit(1.0).alias("trust")).distinct()
-    scored = known
-    for _ in range(rounds):
-        patterns = (graph.drop("kind").distinct().join(scored, "instance").groupBy("pattern", "kind", "n")
-                    .agg((F.sum("trust") / F.col("n")).alias("trust")).where(F.col("trust") >= TRUSTED / 2))
-        judged = (candidates.join(patterns.select("pattern", "kind", "trust"), "pattern")
-                  .groupBy("instance", "kind").agg((1 - F.exp(F.sum(F.log(F.greatest(1 - F.col("trust"), F.lit(1e-6)))))).alias("trust")))
-        scored = store(known.unionByName(judged), "pattern-scores")
-    best = scored.groupBy("instance").agg(F.max(F.struct("trust", "kind")).alias("best"))
-    return best.where(F.col("best.trust") >= TRUSTED).select("instance", "best.kind")
+    candidates = graph.where(F.col("kind").isNull()).drop("kind")
+    while True:
+        open_candidates = candidates.join(known.select("instance").distinct(), "instance", "left_anti")
+        found_now = known.limit(0)
+        for _ in range(rounds):
+            patterns = (graph.drop("kind").distinct().join(known.unionByName(found_now), "instance").groupBy("pattern", "kind", "n")
+                        .agg((F.sum("trust") / F.col("n")).alias("trust")).where(F.col("trust") >= TRUSTED / 2))
+            judged = (open_candidates.join(patterns.select("pattern", "kind", "trust"), "pattern")
+                      .groupBy("instance", "kind").agg((1 - F.exp(F.sum(F.log(F.greatest(1 - F.col("trust"), F.lit(1e-6)))))).alias("trust")))
+            found_now = store(judged, "pattern-scores")
+            if found_now.isEmpty():
+                break
+        best = found_now.groupBy("instance").agg(F.max(F.struct("trust", "kind")).alias("best")).where(F.col("best.trust") >= TRUSTED)
+        new = store(best.select("instance", "best.kind", F.lit(1.0).alias("trust")), "pattern-found")
+        if new.isEmpty():
+            return known.groupBy("instance").agg(F.max("kind").alias("kind"))
+        known = known.unionByName(new)
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
