@@ -3,8 +3,9 @@
 Formats (e-mail and IP addresses, card and phone numbers) are found in every
 text and serve as seeds.  The words around a seed are lexical patterns, and so
 is the way a card or phone number is written.  Candidates share patterns with
-seeds: other words with digits, and numbers that a format missed because another
-number follows or precedes them.  Patterns and
+seeds: other words with digits, words without digits that stand where a seed
+stands elsewhere, and numbers that a format missed because another number
+follows or precedes them.  Patterns and
 instances form a bipartite graph: a pattern is as trustworthy as the instances
 it surrounds, a candidate as its patterns.  Spark scores both sides in turn, and
 candidates that end up trusted are reported as the kind that their patterns hold.
@@ -13,6 +14,7 @@ candidates that end up trusted are reported as the kind that their patterns hold
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -36,7 +38,12 @@ _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]+")
 _CARD = re.compile(r"(?<![0-9])[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _CANDIDATE = re.compile(r"[^\s\"'()<>,;=]*[0-9][^\s\"'()<>,;=]*[^\s\"'()<>,;=.:!?]")
+_WORD = re.compile(r"[^\s\"'()<>,;=]*[^\s\"'()<>,;=.:!?]")
+# To patterns, a quote or bracket before a word is a word of its own.
+_AFTER_SIGN = re.compile(r"(?<=[\"'()<>,;=])" + _WORD.pattern)
 _DIGITS = re.compile("[0-9]+")
+#: Patterns of seeds are remembered as marks in this many bits; a wrong mark only adds a candidate.
+_MARKS = 1 << 22
 _AROUND = 60
 
 Span = tuple[str, int, int]
@@ -128,20 +135,58 @@ def _examined(text: str) -> list[dict]:
     return found
 
 
+def _marked(marks: bytes, value: str) -> int:
+    at = zlib.crc32(value.encode("utf-8", "replace")) % _MARKS
+    return marks[at >> 3] >> (at & 7) & 1
+
+
+def _in_slots(text: str, marks: bytes) -> list[dict]:
+    """Words without digits that stand in a marked pattern, as candidates."""
+    words = _DIGITS.sub("0", text.lower()).split()
+    before = {w for w in set(words) if _marked(marks, w)}
+    spans, end = {m.span() for m in _AFTER_SIGN.finditer(text)}, 0
+    for word, previous in zip(text.split(), ["", *words], strict=False):
+        start = text.index(word, end)
+        end = start + len(word)
+        if previous in before:
+            spans.update(m.span() for m in _WORD.finditer(text, start, end))
+    found = []
+    for start, end in sorted(spans):
+        word = text[start:end]
+        if any(map(str.isalpha, word)) and not _DIGITS.search(word):
+            patterns = _patterns(text, start, end)
+            if any(_marked(marks, p) for p in patterns):
+                found.append({"kind": None, "start": start, "end": end, "instance": word.lower(), "patterns": patterns})
+    return found
+
+
 _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("instance", pa.string()),
                              ("patterns", pa.list_(pa.string()))]))
 
 
-def _examine(text: Column) -> Column:
+def _examine(text: Column, marks: bytes | None = None) -> Column:
+    """Seeds and candidates of a text or, with ``marks``, the words without digits in marked patterns."""
 
     @F.arrow_udf("array<struct<kind: string, start: int, end: int, instance: string, patterns: array<string>>>")
     def examine(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield pa.array([_examined(t.as_py() or "") for t in texts], _SPANS)
+            yield pa.array([_examined(t.as_py() or "") if marks is None else _in_slots(t.as_py() or "", marks) for t in texts], _SPANS)
 
     return examine(text)
 
 
+def _seed_marks(each: DataFrame) -> bytes:
+    """Marks for the patterns of seeds and for the word that precedes their slot; of fixed size, however many there are."""
+    parts = F.split("pattern", " ")
+    values = F.array("pattern", F.when(parts[1] == "_", parts[0]), F.when(F.get(parts, F.lit(2)) == "_", parts[1]))
+    marks = (each.where(F.col("kind").isNotNull()).select(F.explode("patterns").alias("pattern")).where(F.col("pattern").contains("_"))
+             .select(F.explode(values).alias("value")).where(F.col("value").isNotNull())
+             .select((F.crc32(F.col("value").cast("binary")) % _MARKS + 1).alias("mark")))
+    parts_of = marks.groupBy(F.bitmap_bucket_number("mark").alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("mark")).alias("bits"))
+    found = {r["part"]: bytes(r["bits"]) for r in parts_of.collect()}
+    return b"".join(found.get(part + 1, bytes(4096)) for part in range(_MARKS // 32768))
+
+
 def trusted_instances(found: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     """Score the graph of patterns and instances: instance and kind of those that are trusted, seeds included.
 
@@ -182,10 +227,16 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     and start.  Null and empty texts have none.  Rows without a doc_id are
     left out; of rows that share one, only one comes back.
     """
-    examined = store(docs.where(F.col("doc_id").isNotNull())
-                     .select(F.col("doc_id").cast("long"), _examine(F.col("text").cast("string")).alias("found"))
-                     .dropDuplicates(["doc_id"]), "personal-data")
-    each = examined.select("doc_id", F.explode("found").alias("f")).select("doc_id", "f.*")
+    text = F.col("text").cast("string")
+    # Of rows that share an id, the hash tells which one was taken.
+    texts = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), F.xxhash64(text).alias("hash"), text.alias("text"))
+    examined = store(texts.select("doc_id", "hash", _examine(F.col("text")).alias("found")).dropDuplicates(["doc_id"]), "personal-data")
+    formats = examined.select("doc_id", F.explode("found").alias("f")).select("doc_id", "f.*")
+    in_slots = (texts.select("doc_id", "hash", _examine(F.col("text"), _seed_marks(formats)).alias("words")).where(F.size("words") > 0)
+                .dropDuplicates(["doc_id", "hash"]).join(examined, ["doc_id", "hash"]))
+    free = F.filter("words", lambda w: ~F.exists("found", lambda f: f["kind"].isNotNull() & (f["start"] < w["end"]) & (f["end"] > w["start"])))
+    words = store(in_slots.select("doc_id", F.explode(free).alias("f")).select("doc_id", "f.*"), "personal-words")
+    each = formats.unionByName(words)
     trusted = trusted_instances(each.select("kind", "instance", "patterns"))
     context = (each.where(F.col("kind").isNull()).drop("kind").join(trusted, "instance").groupBy("doc_id")
                .agg(F.collect_list(F.struct("kind", "start", "end", F.lit(False).alias("seed"))).alias("context")))
