@@ -5,7 +5,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import byte_bpe, fingerprints, language_id, language_model, packing, personal_data, quality_rules, rule_ensemble, sharding, simhash
+from shoplens.llm import (
+    byte_bpe,
+    fingerprints,
+    language_id,
+    language_model,
+    packing,
+    personal_data,
+    quality_rules,
+    rule_ensemble,
+    sharding,
+    simhash,
+    token_counts,
+    vector_codes,
+    whitening,
+)
 from shoplens.llm.text import remainder
 
 
@@ -83,3 +97,31 @@ def find_personal_data(spark: SparkSession, tables: str) -> DataFrame:
     counts = map(count, personal_data.KINDS)
     return found.select("doc_id", *counts, F.sha2(personal_data.listed(seeds), 256).alias("base_sha256"),
                         personal_data.listed(F.col("spans")).alias("spans"))
+
+
+#: Tokens that a text may have before it is marked as too long.
+TOKEN_LIMIT = 512
+
+
+def count_tokens(spark: SparkSession, tables: str) -> DataFrame:
+    """Tokens of every document, whether they are over the limit, and how many characters stay within it."""
+    text = F.coalesce("text", F.lit(""))
+    counted = _documents(spark, tables).select("doc_id", F.octet_length(text).cast("long").alias("n_bytes"),
+                                               token_counts.measure(text, TOKEN_LIMIT).alias("m"))
+    return counted.select("doc_id", "n_bytes", "m.n_tokens", (F.col("m.n_tokens") > TOKEN_LIMIT).alias("over_limit"), "m.fitting_chars")
+
+
+def _embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    return spark.read.parquet(f"{tables}/embeddings.parquet")
+
+
+def compress_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """Code of every embedding, and the error it leaves by vector and by label."""
+    coded, codebooks = vector_codes.compress(_embeddings(spark, tables))
+    return vector_codes.with_label_error(coded).select(
+        "vec_id", "code", "error", "label_error", F.lit(vector_codes.digest(codebooks)).alias("codebooks_sha256"))
+
+
+def whiten_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """The first four whitened components of every embedding."""
+    return whitening.whiten(_embeddings(spark, tables))
