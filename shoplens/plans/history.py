@@ -85,11 +85,11 @@ def first_tick_after_day(ticks: DataFrame) -> DataFrame:
     staged rows can be matched to it in the same pass that aggregates them.
     Days before the first tick share the first tick's row through ``day_bucket``.
     """
-    t = ticks.select("as_of", C.utc_date("as_of").alias("tick_day")).distinct()
-    span = t.agg(F.min("tick_day").alias("lo"), F.max("tick_day").alias("hi"))
-    days = span.select(F.explode(F.sequence(F.date_sub("lo", 1), F.date_sub("hi", 1))).alias("day"))
-    return (days.join(t, F.col("tick_day") > F.col("day"))
-            .groupBy("day").agg(F.min("as_of").alias("first_as_of")))
+    days = ticks.groupBy(C.utc_date("as_of").alias("tick_day")).agg(F.min("as_of").alias("first_as_of"))
+    eve = F.date_sub("tick_day", 1)
+    before = F.lag("tick_day").over(Window.orderBy("tick_day"))
+    return days.withColumn("before", before).select(
+        F.explode(F.sequence(F.coalesce("before", eve), eve)).alias("day"), "first_as_of")
 
 
 def day_bucket(day_col: str, ticks: DataFrame) -> F.Column:
@@ -131,16 +131,16 @@ def late_data_restatement(staged: DataFrame, ticks: DataFrame) -> DataFrame:
 def tick_window_sizes(staged: DataFrame, ticks: DataFrame) -> DataFrame:
     """Per tick: staged rows and distinct days inside that tick's own reporting window.
 
-    The staged rows are first reduced to one count per day; the ticks are
-    then joined to the days their window reaches (tiny x tiny).
+    The staged rows are first reduced to one count per day.  Running sums
+    from the last day back then hold the answer for every first day of a window.
     """
-    per_day = staged.groupBy("event_date").agg(F.count(F.lit(1)).alias("n"))
-    start = F.date_sub(C.utc_date("as_of"), F.col("days_back"))
-    j = ticks.join(per_day, F.col("event_date") >= start, "left")
-    return j.groupBy("tick_id", "as_of", "days_back").agg(
-        F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("staged_rows"),
-        F.count("event_date").alias("window_days"),
-    )
+    starts = ticks.withColumn("_start", F.date_sub(C.utc_date("as_of"), F.col("days_back")))
+    per_day = staged.groupBy(F.col("event_date").alias("_start")).agg(F.count(F.lit(1)).alias("n"), F.lit(1).alias("days"))
+    asked = starts.select("_start", F.lit(0).cast("long").alias("n"), F.lit(0).alias("days")).distinct()
+    each = per_day.unionByName(asked).groupBy("_start").agg(F.sum("n").alias("n"), F.sum("days").alias("days"))
+    since = Window.orderBy(F.col("_start").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = each.select("_start", F.sum("n").over(since).alias("staged_rows"), F.sum("days").over(since).alias("window_days"))
+    return starts.join(totals, "_start").select("tick_id", "as_of", "days_back", "staged_rows", "window_days")
 
 
 _LAST_WRITTEN_SQL = """

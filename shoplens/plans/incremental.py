@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from shoplens import schema as S
 from shoplens.functions import cleaning as C
+from shoplens.operators.ticks import DEFECTS
 from shoplens.plans.staging import EVENT_KEY, stage_events
 from shoplens.sources import store
 from shoplens.sources.events import read_events
@@ -71,6 +72,27 @@ def finish_replacing(spark: SparkSession, path: str) -> None:
             store.overwrite_table(rows.limit(0), prepared)
 
 
+def count_defects(spark: SparkSession, staged_path: str, path: str, dates: DataFrame | None = None) -> None:
+    """Keep the defects of a staged table counted by load time, for ``dates`` only or for all.
+
+    The counts of a date replace those stored for it, so counting again after
+    a crash changes nothing.  A date without defects has a row of zeros.
+    """
+    staged = read_staged_table(spark, staged_path)
+    if dates is not None:
+        staged = staged.join(dates, "event_date", "left_semi")
+    found = {name: F.coalesce(defect().cast("long"), F.lit(0)) for name, defect in DEFECTS.items()}
+    loaded = F.when(sum(found.values(), F.lit(0)) > 0, F.unix_micros("ingested_at"))
+    counted = staged.groupBy("event_date", loaded.alias("at")).agg(*[F.sum(count).alias(name) for name, count in found.items()])
+    store.replace_partitions(counted, path, "event_date")
+
+
+def read_defects(spark: SparkSession, path: str) -> DataFrame:
+    """Defects by load time, as ``count_defects`` stores them."""
+    counters = ", ".join(f"{name} long" for name in DEFECTS)
+    return spark.read.schema(f"at long, {counters}, event_date date").parquet(path).where("at is not null").drop("event_date")
+
+
 def read_staged_table(spark: SparkSession, path: str) -> DataFrame:
     """A stored staged table partitioned by ``event_date``, columns in staged order."""
     return spark.read.schema(S.STAGED_EVENTS).parquet(path).select(*S.STAGED_COLUMNS)

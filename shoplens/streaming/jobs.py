@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from shoplens import schema as S
 from shoplens.functions.cleaning import utc_date
 from shoplens.operators.contracts import ACCEPTED_VALUES, NOT_NULL, Rule, not_accepted
-from shoplens.operators.ticks import distinct_ticks, snapshots_at_ticks
+from shoplens.operators.ticks import distinct_ticks, snapshots_from_marks
 from shoplens.plans import incremental, marts, quality
 from shoplens.plans.staging import EVENT_KEY, clean_events, stage_events
 from shoplens.sources import events as E
@@ -124,6 +124,7 @@ def stream_marts(stream: DataFrame, base_log: Sequence[str], append_dir: str, ou
     if not all(store.table_exists(spark, f"{out_dir}/{name}") for name in ("daily_metrics", "funnel_daily", "dq_daily")):
         log = E.read_events(spark, *base_log, appended=[append_dir])
         store.replace_partitions(stage_events(log), staged_path, "event_date")
+        incremental.count_defects(spark, staged_path, f"{out_dir}/defects")
         build_marts(incremental.read_staged_table(spark, staged_path), out_dir, clock(), days)
 
     first_id = L.next_event_id(E.read_events(spark, *base_log))
@@ -131,6 +132,7 @@ def stream_marts(stream: DataFrame, base_log: Sequence[str], append_dir: str, ou
     def each(batch: DataFrame, epoch: int) -> None:
         rows, now = append_epoch(batch, epoch, first_id, append_dir), clock()
         dates = incremental.merge_staged(rows, staged_path)
+        incremental.count_defects(spark, staged_path, f"{out_dir}/defects", dates)
         touched = incremental.read_staged_table(spark, staged_path).join(dates, "event_date", "left_semi")
         _replace_days(f"{out_dir}/daily_metrics", marts.daily_metrics(touched, now, days), dates, now, days)
         _replace_days(f"{out_dir}/funnel_daily", marts.funnel_daily(touched, now, days), dates, now, days)
@@ -139,7 +141,7 @@ def stream_marts(stream: DataFrame, base_log: Sequence[str], append_dir: str, ou
     return _run(stream.writeStream.foreachBatch(each), checkpoint, available_now)
 
 
-def stream_health(ticks: DataFrame, staged_path: str, out_path: str, checkpoint: str,
+def stream_health(ticks: DataFrame, marts_dir: str, out_path: str, checkpoint: str,
                   available_now: bool = True):
     """Upsert one health snapshot per arriving clock tick, by check_ts.
 
@@ -147,16 +149,28 @@ def stream_health(ticks: DataFrame, staged_path: str, out_path: str, checkpoint:
     rows: a file of the refresh schedule, or a ``rate`` source mapped to
     clock values in production.  Driving the snapshots from the clock rather
     than from arriving events means a silent producer still yields failing
-    snapshots.  The staged rows come from the date-partitioned staged table
-    that ``stream_marts`` keeps current, so a tick never restages the log;
-    each tick counts the staged rows loaded at or before its as_of.
+    snapshots.  Of ticks with the same as_of the one with the least id counts,
+    whenever it arrives; the stored rows keep its ``tick_id``.
+
+    ``marts_dir`` is where ``stream_marts`` keeps the staged table and its
+    defects by load time.  A tick reads those counts, and of the staged table
+    only the dates on which events can still be fresh.
     """
     def each(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
-        t = distinct_ticks(batch).select("as_of", "freshness_minutes").checkpoint(eager=True)
-        staged = incremental.read_staged_table(spark, staged_path)
-        snaps = snapshots_at_ticks(staged, t)
-        store.upsert_by_key(snaps.checkpoint(eager=True), out_path, ["check_ts"])
+        t = distinct_ticks(batch).select("tick_id", "as_of", "freshness_minutes")
+        if store.table_exists(spark, out_path):
+            known = store.read_table(spark, out_path).select(F.col("check_ts").alias("as_of"), F.col("tick_id").alias("_known"))
+            t = t.join(known, "as_of", "left").where("_known is null or tick_id <= _known").drop("_known")
+        t = t.checkpoint(eager=True)
+        oldest = t.select(F.min(F.unix_micros("as_of") - F.col("freshness_minutes") * F.lit(60_000_000).cast("long"))).first()[0]
+        if oldest is None:
+            return
+        recent = incremental.read_staged_table(spark, f"{marts_dir}/staged").where(
+            F.col("event_date") >= utc_date(F.timestamp_micros(F.lit(oldest))))
+        snaps = snapshots_from_marks(incremental.read_defects(spark, f"{marts_dir}/defects"), recent, t)
+        named = snaps.join(t.select(F.col("as_of").alias("check_ts"), "tick_id"), "check_ts")
+        store.upsert_by_key(named.checkpoint(eager=True), out_path, ["check_ts"])
 
     return _run(ticks.writeStream.foreachBatch(each), checkpoint, available_now)
 
