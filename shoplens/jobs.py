@@ -10,6 +10,7 @@ they read back from storage.
 from __future__ import annotations
 
 import datetime as _dt
+import functools
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -232,6 +233,10 @@ def dq_drilldown_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.dq_drilldown(_staged(spark, tables_dir))
 
 
+def defect_drilldown_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.defect_drilldown(_staged(spark, tables_dir))
+
+
 def latest_snapshots_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.latest_snapshots(_history(spark, tables_dir))
 
@@ -272,6 +277,11 @@ def abandoned_carts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return users.abandoned_carts(_staged(spark, tables_dir))
 
 
+def session_facts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    staged = _stored(_staged(spark, tables_dir), "staged")  # read twice
+    return _stored(users.session_facts(staged), "session_facts")
+
+
 # -- snapshot history --------------------------------------------------------
 
 
@@ -390,6 +400,36 @@ def refresh_window_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return refresh.read_days(spark, path)
 
 
+DEFAULT_MARK = S.DEFAULT_AS_OF - _dt.timedelta(days=1)
+
+
+def refresh_changed_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build the daily tables as of the day before, then bring them up to date with what was loaded since."""
+    out, raw = store.new_run_dir(spark, "refresh_changed"), _raw(spark, tables_dir)
+    refresh.start_tracking(raw.where(F.col("ingested_at") <= F.lit(DEFAULT_MARK)), out, DEFAULT_MARK)
+    refresh.refresh_changed(raw, out, S.DEFAULT_AS_OF)
+    return store.read_table(spark, f"{out}/daily_metrics")
+
+
+def _march(day: int, hour: int = 0) -> _dt.datetime:
+    return _dt.datetime(2026, 3, day, hour, tzinfo=S.UTC)
+
+
+DEFAULT_LOOKUPS = (
+    L.Lookup("time", _march(15, 12), _march(15, 13)),
+    L.Lookup("user_time", _march(10), _march(17), user_id=1),
+    L.Lookup("name_time", _march(20), _march(21), event_name="purchase"),
+)
+
+
+def find_events_job(spark: SparkSession, tables_dir: str, lookups=DEFAULT_LOOKUPS) -> DataFrame:
+    """Store the log indexed, and look events up by time, by user and by name."""
+    path = f"{store.new_run_dir(spark, 'find_events')}/event_log"
+    L.index_events(_raw(spark, tables_dir), path)
+    indexed = E.read_laid_out_events(spark, path)
+    return functools.reduce(DataFrame.unionByName, [L.find_events(indexed, lookup) for lookup in lookups])
+
+
 def upsert_snapshots_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Copy the stored history, then upsert the snapshot at the default clock value into it."""
     path = f"{store.new_run_dir(spark, 'upsert')}/status_snapshots"

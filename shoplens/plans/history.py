@@ -19,12 +19,13 @@ from shoplens.operators.ticks import distinct_ticks, snapshots_at_ticks
 from shoplens.schema import DEFAULT_FRESHNESS_MINUTES
 
 GAP_SECONDS = 600
+#: Of snapshots written at the same instant, the one with the larger counts stands.
+PREFERRED_COUNTS = ("events_last_10m", "invalid_event_name_cnt", "purchase_without_price_cnt")
 
 
 def dedupe_status_history(history: DataFrame) -> DataFrame:
     """One row per check_ts: the last written, ties to the larger counters."""
-    order = [F.col(c).desc() for c in
-             ("written_at", "events_last_10m", "invalid_event_name_cnt", "purchase_without_price_cnt")]
+    order = [F.col(c).desc() for c in ("written_at", *PREFERRED_COUNTS)]
     return keep_first(history, ["check_ts"], order)
 
 

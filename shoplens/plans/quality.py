@@ -36,14 +36,16 @@ def defect_counters() -> list[Column]:
     ]
 
 
+def daily_counters() -> list[Column]:
+    """Number of rows, then the counters of the daily quality table."""
+    unknown = [C.count_where(F.col(d) == UNKNOWN).alias(f"unknown_{d}_cnt") for d in ("platform", "region", "source")]
+    return [F.count(F.lit(1)).alias("rows_total"), *defect_counters(), *unknown]
+
+
 def dq_daily(staged: DataFrame, as_of, days: int = DEFAULT_DAYS) -> DataFrame:
     """Defect counters per day in the window with the day's verdict, ascending by day."""
     rows = trailing_days(staged, as_of, days)
-    agg = rows.groupBy(F.col("event_date").alias("dt")).agg(
-        F.count(F.lit(1)).alias("rows_total"),
-        *defect_counters(),
-        *[C.count_where(F.col(d) == UNKNOWN).alias(f"unknown_{d}_cnt") for d in ("platform", "region", "source")],
-    )
+    agg = rows.groupBy(F.col("event_date").alias("dt")).agg(*daily_counters())
     day_pass = C.quality_gate(F.col("invalid_event_name_cnt") > 0, F.col("negative_price_cnt") > 0)
     return agg.select("*", day_pass.alias("day_pass"),
                       F.lit(as_of).cast("timestamp").alias("updated_at")).orderBy("dt")

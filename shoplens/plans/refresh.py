@@ -13,10 +13,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens.functions.cleaning import utc_date
 from shoplens.operators.contracts import Rule, evaluate_rules, load_rules, offending_rows
 from shoplens.plans.marts import daily_metrics, funnel_daily
 from shoplens.plans.quality import dq_daily, status_snapshot
-from shoplens.plans.staging import stage_events
+from shoplens.plans.staging import stage_events, with_event_date
 from shoplens.schema import DAILY_METRICS, DEFAULT_DAYS
 from shoplens.sources.store import overwrite_table, read_table, replace_partitions, upsert_by_key
 
@@ -68,6 +69,47 @@ def store_failures(layers: dict[str, DataFrame], rules: Sequence[Rule], out_dir:
     return written
 
 
+DAILY_TABLES = {"daily_metrics": daily_metrics, "funnel_daily": funnel_daily, "dq_daily": dq_daily}
+
+
+def start_tracking(raw: DataFrame, out_dir: str, as_of, days: int = DEFAULT_DAYS) -> None:
+    """Build the three daily tables under ``out_dir`` and remember up to which load time they know the log."""
+    rows = stage_events(raw)
+    overwrite_table(rows, f"{out_dir}/changed", partition_by=["event_date"])
+    staged = read_table(raw.sparkSession, f"{out_dir}/changed", rows.schema)
+    for name, build in DAILY_TABLES.items():
+        overwrite_table(build(staged, as_of, days), f"{out_dir}/{name}")
+    overwrite_table(raw.agg(F.max("ingested_at").alias("mark")), f"{out_dir}/mark")
+
+
+def refresh_changed(raw: DataFrame, out_dir: str, as_of, days: int = DEFAULT_DAYS) -> list:
+    """Recompute the stored days that events loaded since the last refresh touch; returns their dates.
+
+    Only events of those dates are staged: on a log partitioned by date the
+    scan reads no others.  Other days stay as they are, or go once they have
+    left the window.  The new mark is stored last, so a refresh that stops
+    halfway is simply done again.
+    """
+    spark = raw.sparkSession
+    mark = read_table(spark, f"{out_dir}/mark").select(F.unix_micros("mark")).first()[0]
+    log = with_event_date(raw)
+    arrived = log if mark is None else log.where(F.col("ingested_at") > F.timestamp_micros(F.lit(mark)))
+    found = arrived.groupBy("event_date").agg(F.max(F.unix_micros("ingested_at")).alias("newest")).collect()  # a row per day
+    if not found:
+        return []
+    dates = sorted(r["event_date"] for r in found)
+    rows = stage_events(log.where(F.col("event_date").isin(dates)))
+    overwrite_table(rows, f"{out_dir}/changed", partition_by=["event_date"])
+    changed = read_table(spark, f"{out_dir}/changed", rows.schema)
+    first_day = F.date_sub(utc_date(F.lit(as_of)), days)
+    for name, build in DAILY_TABLES.items():
+        kept = read_table(spark, f"{out_dir}/{name}").where((F.col("dt") >= first_day) & ~F.col("dt").isin(dates))
+        overwrite_table(kept.unionByName(build(changed, as_of, days)), f"{out_dir}/{name}")
+    newest = max(r["newest"] for r in found)
+    overwrite_table(spark.range(1).select(F.timestamp_micros(F.lit(newest)).alias("mark")), f"{out_dir}/mark")
+    return dates
+
+
 def refresh_window(path: str, staged: DataFrame, dates: Sequence, as_of, days: int = DEFAULT_DAYS) -> None:
     """Recompute only ``dates`` of the daily metrics stored by day under ``path``.
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions import cleaning as C
+from shoplens.plans.quality import daily_counters
 from shoplens.schema import FUNNEL_STEPS, KPI_COLUMNS, UNKNOWN
 
 
@@ -37,6 +38,8 @@ def funnel_steps(funnel: DataFrame) -> DataFrame:
     return funnel.select("dt", F.inline(steps))
 
 
+#: Staged columns by which defects are broken down.
+DRILL_DIMENSIONS = ("event_name", "platform", "region", "source")
 DQ_CHECKS = (
     "invalid_event_name",
     "purchase_without_price",
@@ -86,6 +89,24 @@ def dq_drilldown(staged: DataFrame, k: int = 10) -> DataFrame:
     return top.select(rank.cast("int").alias("rank"), "source", "rows")
 
 
+def defect_drilldown(staged: DataFrame, k: int = 10) -> DataFrame:
+    """For every defect and dimension, the ``k`` values with most failing events; ties by value ascending.
+
+    One pass counts events and defects for each combination of values, of
+    which there are few; everything else is computed from those counts.
+    """
+    total, *counters = daily_counters()
+    combined = staged.groupBy(*DRILL_DIMENSIONS).agg(total, *counters)
+    one_each = F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(d).alias("value")) for d in DRILL_DIMENSIONS])
+    names = [f"{c}_cnt" for c in DQ_CHECKS]
+    by_value = (combined.select(F.explode(one_each).alias("of"), "rows_total", *names).groupBy("of.dimension", "of.value")
+                .agg(F.sum("rows_total").alias("total_rows"), *[F.sum(n).alias(c) for n, c in zip(names, DQ_CHECKS, strict=True)]))
+    failing = by_value.unpivot(["dimension", "value", "total_rows"], list(DQ_CHECKS), "check", "failing_rows").where("failing_rows > 0")
+    most = Window.partitionBy("check", "dimension").orderBy(F.col("failing_rows").desc(), "value")
+    ranked = failing.withColumn("rank", F.row_number().over(most)).where(F.col("rank") <= k)
+    return ranked.select("check", "dimension", "rank", "value", "failing_rows", "total_rows")
+
+
 def latest_snapshots(history: DataFrame, n: int = 5) -> DataFrame:
     """The ``n`` newest stored snapshots as stored, replays included."""
     return history.orderBy(F.col("check_ts").desc(), F.col("written_at").desc()).limit(n)

@@ -1,4 +1,4 @@
-"""What users do over their whole history: retention, experiments, acquisition and abandoned carts.
+"""What users do over their whole history: retention, experiments, acquisition, abandoned carts and sessions.
 
 None of these look at a reporting window.  Each first reduces the log to one
 small row per user (and week, arm or item), which map tasks do before the
@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions import cleaning as C
-from shoplens.schema import NO_ITEM
+from shoplens.schema import NO_ITEM, NO_SESSION
 
 
 def _week(day: str) -> Column:
@@ -88,3 +88,33 @@ def abandoned_carts(staged: DataFrame) -> DataFrame:
         C.count_where(added).alias("adds"))
     open_cart = F.col("last_bought_at").isNull() | (F.col("last_bought_at") < F.col("last_added_at"))
     return carts.where(F.col("last_added_at").isNotNull() & open_cart).drop("last_bought_at")
+
+
+def session_facts(staged: DataFrame) -> DataFrame:
+    """One row per user and session: its span, events, orders, revenue and ``funnel_depth``.
+
+    The depth is how many of view, click, cart and purchase it took in this
+    order.  A click counts from the first view on, a cart up to the last
+    purchase.  So with the session's first view and last purchase at hand, the
+    first such click and the last such cart decide, and these are plain
+    aggregates: no task has to sort a session, however long it is.
+    """
+    key, name, at = ["user_id", "session_id"], F.col("event_name"), F.col("event_time")
+    events = staged.where(F.col("session_id").isNotNull() & (F.col("session_id") != NO_SESSION))
+    purchase = name == "purchase"
+    facts = events.groupBy(*key).agg(
+        F.min(at).alias("started_at"), F.max(at).alias("ended_at"), F.count(F.lit(1)).alias("events"),
+        C.count_where(purchase).alias("orders"), F.sum(F.when(purchase, F.col("price"))).alias("spent"),
+        F.min(F.when(name == "view", at)).alias("viewed"), F.max(F.when(purchase, at)).alias("bought"))
+    steps = events.where(name.isin("click", "add_to_cart")).select(*key, "event_name", "event_time")
+    viewed = facts.where(F.col("viewed").isNotNull()).select(*key, "viewed", "bought")
+    cart = name == "add_to_cart"
+    further = steps.join(viewed, key).groupBy(*key).agg(
+        F.min(F.when((name == "click") & (at >= F.col("viewed")), at)).alias("clicked"),
+        F.max(F.when(cart, at)).alias("last_cart"),
+        F.max(F.when(cart & (at <= F.col("bought")), at)).alias("bought_cart"))
+    depth = (F.when(F.col("viewed").isNull(), 0).when(F.col("clicked").isNull(), 1)
+             .when(F.col("bought_cart") >= F.col("clicked"), 4).when(F.col("last_cart") >= F.col("clicked"), 3).otherwise(2))
+    return facts.join(further, key, "left").select(
+        *key, "started_at", "ended_at", "events", "orders",
+        F.coalesce("spent", F.lit(0)).cast("decimal(22,2)").alias("revenue"), depth.alias("funnel_depth"))

@@ -108,6 +108,11 @@ STATUS_HISTORY = T.StructType(
 )
 SNAPSHOT_COLUMNS = tuple(f.name for f in STATUS_HISTORY.fields[:-1])
 
+ALERTS = T.StructType(
+    [STATUS_HISTORY["check_ts"], T.StructField("prev_check_ts", T.TimestampType())]
+    + [STATUS_HISTORY[c] for c in ("events_last_10m", "invalid_event_name_cnt", "negative_price_cnt")]
+)
+
 REFRESH_TICKS = T.StructType(
     [
         T.StructField("tick_id", T.LongType()),

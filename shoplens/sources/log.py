@@ -7,11 +7,14 @@ rewritten, so readers of earlier files are not disturbed.
 
 from __future__ import annotations
 
+import datetime as dt
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens import schema as S
-from shoplens.functions.cleaning import utc_date
+from shoplens.functions.cleaning import floor_to_seconds, utc_date
 from shoplens.operators.ids import assign_ids
 
 
@@ -106,3 +109,48 @@ def layout_events(raw: DataFrame, path: str) -> None:
     (keyed.repartitionByRange("event_date", "user_id", "event_time")
      .sortWithinPartitions("event_date", "user_id", "event_time")
      .write.mode("overwrite").partitionBy("event_date").parquet(path))
+
+
+class Lookup(NamedTuple):
+    """Events in a range of event time, the end excluded, and of one user or one name if given.  Times have a zone."""
+
+    name: str
+    start: dt.datetime
+    end: dt.datetime
+    user_id: int | None = None
+    event_name: str | None = None
+
+
+def index_events(raw: DataFrame, path: str, row_group_bytes: int = 16 << 20) -> None:
+    """Write the log so that lookups by time, by user and time, and by name and time read little of it.
+
+    Events lie in folders by date, each file holding a span of time.  In a file
+    they are sorted by hour, then by name, so that the bounds stored with every
+    row group leave out other times and names.  Users are spread over all
+    files; a Bloom filter in each row group tells which ones it may hold.
+    """
+    keyed = (raw.withColumn("event_date", utc_date("event_time")).repartitionByRange("event_date", "event_time")
+             .sortWithinPartitions("event_date", floor_to_seconds("event_time", 3600), "event_name", "event_time"))
+    writer = (keyed.write.mode("overwrite").partitionBy("event_date").option("parquet.block.size", row_group_bytes)
+              .option("parquet.bloom.filter.enabled#user_id", "true").option("parquet.bloom.filter.adaptive.enabled", "true"))
+    settings, kind = raw.sparkSession.conf, "spark.sql.parquet.outputTimestampType"
+    before = settings.get(kind)
+    settings.set(kind, "TIMESTAMP_MICROS")  # no bounds are stored for times of the older INT96 type
+    try:
+        writer.parquet(path)
+    finally:
+        settings.set(kind, before)
+
+
+def find_events(indexed: DataFrame, lookup: Lookup) -> DataFrame:
+    """The raw events that a lookup finds in a log written by ``index_events``, under the lookup's name.
+
+    Names are compared as stored, so case and spaces matter.
+    """
+    start, end = (t.astimezone(dt.timezone.utc) for t in lookup[1:3])
+    found = indexed.where(F.col("event_date").between(start.date(), end.date()) & (F.col("event_time") >= start) & (F.col("event_time") < end))
+    if lookup.user_id is not None:
+        found = found.where(F.col("user_id") == lookup.user_id)
+    if lookup.event_name is not None:
+        found = found.where(F.col("event_name") == lookup.event_name)
+    return found.select(F.lit(lookup.name).alias("lookup"), *S.RAW_COLUMNS)

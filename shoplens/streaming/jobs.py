@@ -20,14 +20,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens import schema as S
 from shoplens.functions.cleaning import utc_date
 from shoplens.operators.contracts import ACCEPTED_VALUES, NOT_NULL, Rule, not_accepted
+from shoplens.operators.dedup import keep_first
 from shoplens.operators.ticks import distinct_ticks, snapshots_from_marks
-from shoplens.plans import incremental, marts, quality
+from shoplens.plans import history, incremental, marts, quality
 from shoplens.plans.staging import EVENT_KEY, clean_events, stage_events
 from shoplens.sources import events as E
 from shoplens.sources import log as L
@@ -51,13 +52,18 @@ def _epoch_dir(append_dir: str, epoch: int) -> str:
     return f"{append_dir}/{_EPOCH_PREFIX}{epoch:012d}"
 
 
+def _earlier_epochs(spark: SparkSession, path: str, epoch: int) -> list[str]:
+    """Folders of the micro-batches before ``epoch``, newest first."""
+    names = [n for n in store.list_children(spark, path) if n.startswith(_EPOCH_PREFIX) and int(n[len(_EPOCH_PREFIX):]) < epoch]
+    return [f"{path}/{name}" for name in sorted(names, reverse=True)]
+
+
 def _next_event_id(spark: SparkSession, append_dir: str, epoch: int, first_id: int) -> int:
     """One above the last id of the newest earlier epoch with rows, or ``first_id``."""
-    for name in sorted(store.list_children(spark, append_dir), reverse=True):
-        if name.startswith(_EPOCH_PREFIX) and int(name[len(_EPOCH_PREFIX):]) < epoch:
-            following = L.next_event_id(E.read_events(spark, f"{append_dir}/{name}"))
-            if following > 1:
-                return following
+    for path in _earlier_epochs(spark, append_dir, epoch):
+        following = L.next_event_id(E.read_events(spark, path))
+        if following > 1:
+            return following
     return first_id
 
 
@@ -175,6 +181,44 @@ def stream_health(ticks: DataFrame, marts_dir: str, out_path: str, checkpoint: s
     return _run(ticks.writeStream.foreachBatch(each), checkpoint, available_now)
 
 
+_LAST_SNAPSHOT = "check_ts timestamp, overall_pass boolean"
+
+
+def stream_alerts(snapshots: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True):
+    """Write an alert when a new health snapshot fails after one that passed, once, to ``out_dir/alerts``.
+
+    Snapshots arrive in the order in which they were written.  One whose
+    check_ts isn't later than all before it is a replay or came late; it
+    neither raises nor withdraws an alert.  The last new snapshot of each
+    micro-batch is kept under ``out_dir/last``.  A micro-batch done again after
+    a failure starts from the one before it and replaces its own alerts.
+    """
+    def each(batch: DataFrame, epoch: int) -> None:
+        spark = batch.sparkSession
+        earlier = _earlier_epochs(spark, f"{out_dir}/last", epoch)
+        state = spark.read.schema(_LAST_SNAPSHOT).parquet(earlier[0]) if earlier else spark.createDataFrame([], _LAST_SNAPSHOT)
+        last = state.select(F.unix_micros("check_ts"), "overall_pass").first() or (None, None)
+        last_ts, last_pass = F.timestamp_micros(F.lit(last[0]).cast("long")), F.lit(last[1]).cast("boolean")
+        # Snapshots follow the run cadence, not the event volume, so ordering a batch in one task is cheap.
+        arrival = Window.orderBy("written_at", "check_ts")
+        latest = F.greatest(last_ts, F.max("check_ts").over(arrival.rowsBetween(Window.unboundedPreceding, -1)))
+        once = keep_first(batch, ["written_at", "check_ts"], [F.col(c).desc() for c in history.PREFERRED_COUNTS])
+        new = once.withColumn("_latest", latest).where("_latest is null or check_ts > _latest").withColumns({
+            "prev_check_ts": F.coalesce(F.lag("check_ts").over(arrival), last_ts),
+            "_prev_pass": F.coalesce(F.lag("overall_pass").over(arrival), last_pass)}).checkpoint(eager=True)
+        alerts = new.where(~F.col("overall_pass") & F.col("_prev_pass")).select(*S.ALERTS.names)
+        alerts.write.mode("overwrite").parquet(_epoch_dir(f"{out_dir}/alerts", epoch))
+        newest = new.select(*state.columns).unionByName(state).orderBy(F.col("check_ts").desc()).limit(1)
+        newest.write.mode("overwrite").parquet(_epoch_dir(f"{out_dir}/last", epoch))
+
+    return _run(snapshots.writeStream.foreachBatch(each), checkpoint, available_now)
+
+
+def read_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """All alerts that ``stream_alerts`` has raised."""
+    return spark.read.schema(S.ALERTS).option("recursiveFileLookup", "true").parquet(f"{out_dir}/alerts")
+
+
 def quarantine_rows(batches: DataFrame) -> DataFrame:
     """Producer rows the log rejects or staging drops, with the missing columns listed."""
     missing = F.concat_ws(",", *[F.when(F.col(c).isNull(), F.lit(c)) for c in ("event_time", "user_id", "event_name")])
