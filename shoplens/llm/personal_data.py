@@ -2,20 +2,23 @@
 
 Formats (e-mail and IP addresses, card and phone numbers) are found in every
 text and serve as seeds.  The words around a seed are lexical patterns, and so
-is the way a card or phone number is written.  Candidates share patterns with
-seeds: other words with digits, words without digits that stand where a seed
-stands elsewhere, and numbers that a format missed because another number
-follows or precedes them.  Patterns and
-instances form a bipartite graph: a pattern is as trustworthy as the instances
-it surrounds, a candidate as its patterns.  Spark scores both sides in turn, and
-candidates that end up trusted are reported as the kind that their patterns hold.
+is the way a card or phone number is written.  A pattern with several known
+identifiers is marked, and the texts are searched for other words that stand in
+it; numbers that a format missed because another number follows or precedes
+them are candidates from the start.  Patterns and instances form a bipartite
+graph: a pattern is as trustworthy as the instances it surrounds, a candidate as
+its patterns.  Spark scores both sides in turn.  Candidates that end up trusted
+are known from then on and mark further patterns, until nothing new is marked.
 """
 
 from __future__ import annotations
 
+import math
 import re
 import zlib
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -37,14 +40,17 @@ _DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+")
 _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]+")
 _CARD = re.compile(r"(?<![0-9])[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_CANDIDATE = re.compile(r"[^\s\"'()<>,;=]*[0-9][^\s\"'()<>,;=]*[^\s\"'()<>,;=.:!?]")
-_WORD = re.compile(r"[^\s\"'()<>,;=]*[^\s\"'()<>,;=.:!?]")
-# To patterns, a quote or bracket before a word is a word of its own.
-_AFTER_SIGN = re.compile(r"(?<=[\"'()<>,;=])" + _WORD.pattern)
+_WORD = re.compile(r"[^\s\"'()<>,;=]+")
+_SIGN = re.compile(r"[\"'()<>,;=](?=[^\s\"'()<>,;=])")  # with a word right after it
+_ENDS = ".:!?"
 _DIGITS = re.compile("[0-9]+")
-#: Patterns of seeds are remembered as marks in this many bits; a wrong mark only adds a candidate.
-_MARKS = 1 << 22
+#: Marks are kept in a table of at least eight places for each, within these bounds.  A wrong mark only adds a candidate.
+_LEAST_MARKS, _MOST_MARKS = 1 << 18, 1 << 22
+#: A pattern can only be trusted if this many of its instances are.
+_KNOWN = math.ceil(SUPPORT * TRUSTED / 2)
 _AROUND = 60
+#: Texts that a task examines at once.
+_SLICE = 200
 
 Span = tuple[str, int, int]
 
@@ -67,6 +73,10 @@ def _emails(text: str) -> Iterator[Span]:
         at = text.find("@", max(at + 1, done))
 
 
+def _is_byte(number: str) -> bool:
+    return len(number) < 4 and int(number or "0") < 256
+
+
 def _is_card(value: str) -> bool:
     digits = value.replace(" ", "").replace("-", "")
     return 16 <= len(digits) <= 19 and _luhn(digits)
@@ -79,7 +89,7 @@ def _is_phone(value: str) -> bool:
 def _matches(text: str) -> tuple[list[Span], list[Span]]:
     """Spans of the fixed formats by kind and start, and the card and phone matches that fail their check."""
     found, failed = list(_emails(text)), []
-    found += [("ip", *m.span()) for m in _IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m[0].split("."))]
+    found += [("ip", *m.span()) for m in _IP.finditer(text) if all(_is_byte(p.lstrip("0")) for p in m[0].split("."))]
     for kind, form, valid in (("card", _CARD, _is_card), ("phone", _PHONE, _is_phone)):
         for m in form.finditer(text):
             (found if valid(m[0]) else failed).append((kind, *m.span()))
@@ -113,21 +123,12 @@ def _patterns(text: str, start: int, end: int) -> list[str]:
     return [*found, f"{before[-1]} _ {after[0]}"] if before and after else found
 
 
-def _examined(text: str) -> list[dict]:
-    """Seeds, and candidates without a kind, each with its patterns."""
+def _seeds(text: str) -> list[dict]:
+    """Seeds, and numbers hidden in failed matches as candidates without a kind, each with its patterns."""
     seeds, failed = _matches(text)
-    taken = sorted((start, end) for _, start, end in seeds)
-    spans: list[tuple[str | None, int, int]] = list(seeds)
-    i = 0
-    for m in _CANDIDATE.finditer(text):
-        while i < len(taken) and taken[i][1] <= m.start():
-            i += 1
-        if i == len(taken) or taken[i][0] >= m.end():
-            spans.append((None, *m.span()))
     hidden = set(_hidden(text, failed)) if failed else set()
-    spans += [(None, *span) for span in sorted(hidden - {span[1:] for span in spans})]
     found = []
-    for kind, start, end in spans:
+    for kind, start, end in [*seeds, *((None, *span) for span in sorted(hidden - {span[1:] for span in seeds}))]:
         value, patterns = text[start:end], _patterns(text, start, end)
         if kind in ("card", "phone") or (start, end) in hidden:
             patterns.append(_DIGITS.sub(lambda m: "0" * len(m[0]), value))
@@ -135,56 +136,90 @@ def _examined(text: str) -> list[dict]:
     return found
 
 
-def _marked(marks: bytes, value: str) -> int:
-    at = zlib.crc32(value.encode("utf-8", "replace")) % _MARKS
-    return marks[at >> 3] >> (at & 7) & 1
+class _Slots:
+    """Finds words that stand in a marked pattern, or are marked themselves, as candidates; one for each task.
 
+    Marks say how many known identifiers a pattern has.  If a task meets so
+    many other words in it that the known ones are too small a share, the
+    pattern can't be trusted, and the task stops listing its words.
+    """
 
-def _in_slots(text: str, marks: bytes) -> list[dict]:
-    """Words without digits that stand in a marked pattern, as candidates."""
-    words = _DIGITS.sub("0", text.lower()).split()
-    before = {w for w in set(words) if _marked(marks, w)}
-    spans, end = {m.span() for m in _AFTER_SIGN.finditer(text)}, 0
-    for word, previous in zip(text.split(), ["", *words], strict=False):
-        start = text.index(word, end)
-        end = start + len(word)
-        if previous in before:
-            spans.update(m.span() for m in _WORD.finditer(text, start, end))
-    found = []
-    for start, end in sorted(spans):
-        word = text[start:end]
-        if any(map(str.isalpha, word)) and not _DIGITS.search(word):
-            patterns = _patterns(text, start, end)
-            if any(_marked(marks, p) for p in patterns):
-                found.append({"kind": None, "start": start, "end": end, "instance": word.lower(), "patterns": patterns})
-    return found
+    def __init__(self, marks: array):
+        self._marks, self._met = marks, {}
+
+    def _known(self, value: str) -> int:
+        return self._marks[zlib.crc32(value.encode("utf-8", "replace")) % len(self._marks)]
+
+    def _open(self, pattern: str, value: str) -> bool:
+        known = self._known(pattern)
+        if not known:
+            return False
+        met = self._met.setdefault(pattern, set())
+        if len(met) <= known * (1 + 2 / TRUSTED):  # parts of known identifiers may be among them
+            met.add(zlib.crc32(value.encode("utf-8", "replace")))
+            return True
+        return False
+
+    def __call__(self, text: str) -> list[dict]:
+        words, lower = text.split(), text.lower()
+        levelled = _DIGITS.sub("0", lower).split()
+        leading = {w for w in set(levelled) if self._known(f"{w} _")}
+        named = {w for w in set(lower.split()) if self._known(f"= {w.rstrip(_ENDS)}")}
+        signs, found, end = _SIGN.search(text), [], 0
+        for word, small, previous in zip(words, lower.split(), ["", *levelled], strict=False):
+            start = text.index(word, end)
+            end = start + len(word)
+            # To patterns, a quote or bracket before a word is a word of its own.
+            if previous in leading or small in named or (signs and _SIGN.search(word)):
+                for part in _WORD.finditer(text, start, end):
+                    value = part[0].rstrip(_ENDS)
+                    at, instance = (part.start(), part.start() + len(value)), value.lower()
+                    patterns = _patterns(text, *at) if any(map(str.isalnum, value)) else []
+                    if patterns and not self._known(f"= {instance}"):
+                        patterns = [p for p in patterns if self._open(p, instance)]
+                    if patterns:
+                        found.append({"kind": None, "start": at[0], "end": at[1], "instance": instance, "patterns": patterns})
+        return found
 
 
 _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("instance", pa.string()),
                              ("patterns", pa.list_(pa.string()))]))
+_FOUND = "doc_id long, hash long, found array<struct<kind: string, start: int, end: int, instance: string, patterns: array<string>>>"
 
 
-def _examine(text: Column, marks: bytes | None = None) -> Column:
-    """Seeds and candidates of a text or, with ``marks``, the words without digits in marked patterns."""
+def _search(batches: Iterator[pa.RecordBatch], look: Callable[[str], list[dict]]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for rows in (batch.slice(at, _SLICE) for at in range(0, batch.num_rows, _SLICE)):
+            found = pa.array([look(t.as_py() or "") for t in rows["text"]], _SPANS)
+            yield pa.RecordBatch.from_arrays([rows["doc_id"], rows["hash"], found], ["doc_id", "hash", "found"])
 
-    @F.arrow_udf("array<struct<kind: string, start: int, end: int, instance: string, patterns: array<string>>>")
-    def examine(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            yield pa.array([_examined(t.as_py() or "") if marks is None else _in_slots(t.as_py() or "", marks) for t in texts], _SPANS)
 
-    return examine(text)
+def _strong_patterns(each: DataFrame, trusted: DataFrame) -> DataFrame:
+    """Patterns that enough known identifiers share, and how many they are."""
+    edges = each.select(F.explode("patterns").alias("pattern"), "instance").where(F.col("pattern").contains("_")).distinct()
+    return edges.join(trusted, "instance").groupBy("pattern").agg(F.count(F.lit(1)).alias("known")).where(F.col("known") >= _KNOWN)
 
 
-def _seed_marks(each: DataFrame) -> bytes:
-    """Marks for the patterns of seeds and for the word that precedes their slot; of fixed size, however many there are."""
+def _marks(strong: DataFrame, named: DataFrame) -> array:
+    """A hashed table of bounded size: known identifiers of each pattern, and 1 for words before slots and for ``named`` ones."""
     parts = F.split("pattern", " ")
-    values = F.array("pattern", F.when(parts[1] == "_", parts[0]), F.when(F.get(parts, F.lit(2)) == "_", parts[1]))
-    marks = (each.where(F.col("kind").isNotNull()).select(F.explode("patterns").alias("pattern")).where(F.col("pattern").contains("_"))
-             .select(F.explode(values).alias("value")).where(F.col("value").isNotNull())
-             .select((F.crc32(F.col("value").cast("binary")) % _MARKS + 1).alias("mark")))
-    parts_of = marks.groupBy(F.bitmap_bucket_number("mark").alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("mark")).alias("bits"))
-    found = {r["part"]: bytes(r["bits"]) for r in parts_of.collect()}
-    return b"".join(found.get(part + 1, bytes(4096)) for part in range(_MARKS // 32768))
+    leading = F.concat(F.when(parts[1] == "_", parts[0]).otherwise(parts[1]), F.lit(" _"))
+    one = F.lit(1).cast("long").alias("known")
+    values = store(strong.select(F.col("pattern").alias("value"), "known").unionByName(strong.select(leading.alias("value"), one).distinct())
+                   .unionByName(named.select(F.concat(F.lit("= "), "instance").alias("value"), one)), "personal-marks")
+    size = min(max(1 << (8 * values.count()).bit_length(), _LEAST_MARKS), _MOST_MARKS)
+    places = values.groupBy((F.crc32(F.col("value").cast("binary")) % size).alias("at")).agg(F.max("known").alias("known"))
+    table = array("I", bytes(4 * size))
+    for r in places.toLocalIterator():
+        table[r["at"]] = r["known"]
+    return table
+
+
+def _judged(each: DataFrame, strong: DataFrame) -> DataFrame:
+    """Instances with those strong patterns of theirs in which known identifiers are a large enough share."""
+    edges = store(each.select("kind", "instance", F.explode("patterns").alias("pattern")).distinct().join(strong, "pattern"), "personal-slots")
+    closed = edges.groupBy("pattern", "known").agg(F.countDistinct("instance").alias("n")).where(F.col("known") < F.col("n") * TRUSTED / 2)
+    return edges.join(closed.select("pattern"), "pattern", "left_anti").select("kind", "instance", F.array("pattern").alias("patterns"))
 
 
 def trusted_instances(found: DataFrame, rounds: int = ROUNDS) -> DataFrame:
@@ -202,7 +237,9 @@ def trusted_instances(found: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     known = seeds.select("instance", "kind", F.lit(1.0).alias("trust")).distinct()
     candidates = graph.where(F.col("kind").isNull()).drop("kind")
     while True:
-        open_candidates = candidates.join(known.select("instance").distinct(), "instance", "left_anti")
+        open_candidates = store(candidates.join(known.select("instance").distinct(), "instance", "left_anti"), "pattern-candidates")
+        if open_candidates.isEmpty():
+            return known.groupBy("instance").agg(F.max("kind").alias("kind"))
         found_now = known.limit(0)
         for _ in range(rounds):
             patterns = (graph.drop("kind").distinct().join(known.unionByName(found_now), "instance").groupBy("pattern", "kind", "n")
@@ -230,14 +267,23 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     text = F.col("text").cast("string")
     # Of rows that share an id, the hash tells which one was taken.
     texts = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), F.xxhash64(text).alias("hash"), text.alias("text"))
-    examined = store(texts.select("doc_id", "hash", _examine(F.col("text")).alias("found")).dropDuplicates(["doc_id"]), "personal-data")
+    examined = store(texts.mapInArrow(partial(_search, look=_seeds), _FOUND).dropDuplicates(["doc_id"]), "personal-data")
     formats = examined.select("doc_id", F.explode("found").alias("f")).select("doc_id", "f.*")
-    in_slots = (texts.select("doc_id", "hash", _examine(F.col("text"), _seed_marks(formats)).alias("words")).where(F.size("words") > 0)
-                .dropDuplicates(["doc_id", "hash"]).join(examined, ["doc_id", "hash"]))
-    free = F.filter("words", lambda w: ~F.exists("found", lambda f: f["kind"].isNotNull() & (f["start"] < w["end"]) & (f["end"] > w["start"])))
-    words = store(in_slots.select("doc_id", F.explode(free).alias("f")).select("doc_id", "f.*"), "personal-words")
-    each = formats.unionByName(words)
-    trusted = trusted_instances(each.select("kind", "instance", "patterns"))
+    each, before = formats, -1
+    trusted = store(trusted_instances(each.select("kind", "instance", "patterns")), "personal-trusted")
+    while (now := trusted.count()) > before:  # every pass over the texts finds more, or is the last
+        before, strong = now, store(_strong_patterns(each, trusted), "personal-patterns")
+        named = trusted.join(formats.where(F.col("kind").isNotNull()).select("instance"), "instance", "left_anti")
+        if strong.isEmpty() and named.isEmpty():
+            break
+        searched = texts.mapInArrow(partial(_search, look=_Slots(_marks(strong, named))), _FOUND)
+        in_slots = (searched.where(F.size("found") > 0).withColumnRenamed("found", "words")
+                    .dropDuplicates(["doc_id", "hash"]).join(examined, ["doc_id", "hash"]))
+        free = F.filter("words", lambda w: ~F.exists("found", lambda f: (
+            (f["kind"].isNotNull() & (f["start"] < w["end"]) & (f["end"] > w["start"])) | ((f["start"] == w["start"]) & (f["end"] == w["end"])))))
+        each = formats.unionByName(store(in_slots.select("doc_id", F.explode(free).alias("f")).select("doc_id", "f.*"), "personal-words"))
+        found = trusted_instances(_judged(each, strong)).join(trusted.select("instance"), "instance", "left_anti")
+        trusted = store(trusted.unionByName(found), "personal-trusted")
     context = (each.where(F.col("kind").isNull()).drop("kind").join(trusted, "instance").groupBy("doc_id")
                .agg(F.collect_list(F.struct("kind", "start", "end", F.lit(False).alias("seed"))).alias("context")))
     seeds = F.transform(F.filter("found", lambda f: f["kind"].isNotNull()),
