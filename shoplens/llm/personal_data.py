@@ -49,6 +49,8 @@ _LEAST_MARKS, _MOST_MARKS = 1 << 18, 1 << 22
 #: A pattern can only be trusted if this many of its instances are.
 _KNOWN = math.ceil(SUPPORT * TRUSTED / 2)
 _AROUND = 60
+#: One text in this many is searched first, to find patterns that are too common.
+_PART = 16
 #: Texts that a task examines at once.
 _SLICE = 200
 
@@ -145,32 +147,44 @@ class _Slots:
     """
 
     def __init__(self, marks: array):
-        self._marks, self._met = marks, {}
+        # The fillers met in each open pattern, and the patterns that are closed.
+        self._marks, self._met, self._closed = marks, {}, set()
 
     def _known(self, value: str) -> int:
         return self._marks[zlib.crc32(value.encode("utf-8", "replace")) % len(self._marks)]
 
     def _open(self, pattern: str, value: str) -> bool:
-        known = self._known(pattern)
+        known = pattern not in self._closed and self._known(pattern)
         if not known:
             return False
         met = self._met.setdefault(pattern, set())
-        if len(met) <= known * (1 + 2 / TRUSTED):  # parts of known identifiers may be among them
-            met.add(zlib.crc32(value.encode("utf-8", "replace")))
+        met.add(zlib.crc32(value.encode("utf-8", "replace")))
+        if len(met) > known * (1 + 2 / TRUSTED):  # parts of known identifiers may be among them
+            self._closed.add(pattern)
+            del self._met[pattern]
+        return True
+
+    def _may_hold(self, before: str, previous: str, after: str) -> bool:
+        """Whether a word between these could stand in an open pattern; long words are cut in patterns."""
+        if len(before) + len(previous) > _AROUND // 2 or len(after) > _AROUND // 2:
             return True
-        return False
+        return any(p not in self._closed and self._known(p) for p in (f"{before} {previous} _", f"{previous} _ {after}"))
 
     def __call__(self, text: str) -> list[dict]:
         words, lower = text.split(), text.lower()
         levelled = _DIGITS.sub("0", lower).split()
         leading = {w for w in set(levelled) if self._known(f"{w} _")}
         named = {w for w in set(lower.split()) if self._known(f"= {w.rstrip(_ENDS)}")}
-        signs, found, end = _SIGN.search(text), [], 0
-        for word, small, previous in zip(words, lower.split(), ["", *levelled], strict=False):
+        signed = {w for w in set(words) if _SIGN.search(w)} if _SIGN.search(text) else set()
+        found, end = [], 0
+        if not (leading or named or signed):
+            return found
+        for word, small, before, previous, after in zip(words, lower.split(), ["", "", *levelled], ["", *levelled], [*levelled[1:], ""], strict=False):
             start = text.index(word, end)
             end = start + len(word)
-            # To patterns, a quote or bracket before a word is a word of its own.
-            if previous in leading or small in named or (signs and _SIGN.search(word)):
+            # To patterns, a quote, bracket or full stop beside a word is a word of its own.
+            if ((previous in leading and (not word[-1].isalnum() or self._may_hold(before, previous, after)))
+                    or small in named or word in signed):
                 for part in _WORD.finditer(text, start, end):
                     value = part[0].rstrip(_ENDS)
                     at, instance = (part.start(), part.start() + len(value)), value.lower()
@@ -215,11 +229,26 @@ def _marks(strong: DataFrame, named: DataFrame) -> array:
     return table
 
 
+def _closed(each: DataFrame, strong: DataFrame) -> DataFrame:
+    """Strong patterns in which known identifiers are too small a share of all instances."""
+    edges = each.select("instance", F.explode("patterns").alias("pattern")).join(strong, "pattern")
+    return (edges.groupBy("pattern", "known").agg(F.countDistinct("instance").alias("n"))
+            .where(F.col("known") < F.col("n") * TRUSTED / 2).select("pattern"))
+
+
+def _in_slots(texts: DataFrame, examined: DataFrame, marks: array) -> DataFrame:
+    """Words in marked patterns, unless they belong to seeds."""
+    searched = texts.mapInArrow(partial(_search, look=_Slots(marks)), _FOUND).where(F.size("found") > 0)
+    both = searched.withColumnRenamed("found", "words").dropDuplicates(["doc_id", "hash"]).join(examined, ["doc_id", "hash"])
+    free = F.filter("words", lambda w: ~F.exists("found", lambda f: (
+        (f["kind"].isNotNull() & (f["start"] < w["end"]) & (f["end"] > w["start"])) | ((f["start"] == w["start"]) & (f["end"] == w["end"])))))
+    return both.select("doc_id", F.explode(free).alias("f")).select("doc_id", "f.*")
+
+
 def _judged(each: DataFrame, strong: DataFrame) -> DataFrame:
     """Instances with those strong patterns of theirs in which known identifiers are a large enough share."""
-    edges = store(each.select("kind", "instance", F.explode("patterns").alias("pattern")).distinct().join(strong, "pattern"), "personal-slots")
-    closed = edges.groupBy("pattern", "known").agg(F.countDistinct("instance").alias("n")).where(F.col("known") < F.col("n") * TRUSTED / 2)
-    return edges.join(closed.select("pattern"), "pattern", "left_anti").select("kind", "instance", F.array("pattern").alias("patterns"))
+    edges = each.select("kind", "instance", F.explode("patterns").alias("pattern")).distinct().join(strong, "pattern")
+    return edges.join(_closed(each, strong), "pattern", "left_anti").select("kind", "instance", F.array("pattern").alias("patterns"))
 
 
 def trusted_instances(found: DataFrame, rounds: int = ROUNDS) -> DataFrame:
@@ -276,12 +305,10 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
         named = trusted.join(formats.where(F.col("kind").isNotNull()).select("instance"), "instance", "left_anti")
         if strong.isEmpty() and named.isEmpty():
             break
-        searched = texts.mapInArrow(partial(_search, look=_Slots(_marks(strong, named))), _FOUND)
-        in_slots = (searched.where(F.size("found") > 0).withColumnRenamed("found", "words")
-                    .dropDuplicates(["doc_id", "hash"]).join(examined, ["doc_id", "hash"]))
-        free = F.filter("words", lambda w: ~F.exists("found", lambda f: (
-            (f["kind"].isNotNull() & (f["start"] < w["end"]) & (f["end"] > w["start"])) | ((f["start"] == w["start"]) & (f["end"] == w["end"])))))
-        each = formats.unionByName(store(in_slots.select("doc_id", F.explode(free).alias("f")).select("doc_id", "f.*"), "personal-words"))
+        # What is too common in a part of the texts is so in all of them: such patterns needn't be looked for everywhere.
+        part = _in_slots(texts.where(F.pmod("hash", F.lit(_PART)) == 0), examined, _marks(strong, named.limit(0)))
+        strong = store(strong.join(_closed(part, strong), "pattern", "left_anti"), "personal-patterns")
+        each = formats.unionByName(store(_in_slots(texts, examined, _marks(strong, named)), "personal-words"))
         found = trusted_instances(_judged(each, strong)).join(trusted.select("instance"), "instance", "left_anti")
         trusted = store(trusted.unionByName(found), "personal-trusted")
     context = (each.where(F.col("kind").isNull()).drop("kind").join(trusted, "instance").groupBy("doc_id")
