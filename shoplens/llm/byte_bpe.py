@@ -56,6 +56,7 @@ class ByteBpe:
         self._automaton.make_automaton()
         most = max(self.token)
         self._size = [len(self.token.get(rank, "")) for rank in range(most + 1)]
+        self._reach = max(self._size)
         self._shorter = [-1] * (most + 1)  # the longest token that begins a token
         for token, rank in self.ranks.items():
             heads = (token[:n] for n in range(len(token) - 1, 0, -1))
@@ -103,7 +104,8 @@ class ByteBpe:
         longest, size, shorter, fits = self._automaton.iter_long, self._size, self._shorter, self._fits
         path: list[int] = []
         last, position, length, closed = -1, 0, len(text), set()
-        rank = next(longest(text))[1]  # the longest token here
+        reach = self._reach  # no token is longer, so what follows doesn't matter
+        rank = next(longest(text[:reach]))[1]  # the longest token here
         while True:
             end = position + size[rank]
             if end not in closed and (last < 0 or fits[last, rank]):
@@ -111,7 +113,7 @@ class ByteBpe:
                 if end == length:
                     break
                 last, position = rank, end
-                rank = next(longest(text, position))[1]
+                rank = next(longest(text[position:position + reach]))[1]
             elif shorter[rank] >= 0:
                 rank = shorter[rank]
             else:
