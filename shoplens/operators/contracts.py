@@ -67,7 +67,7 @@ def not_accepted(col: str, accepted: Sequence[str]) -> Column:
     A rule without a list accepts nothing, so a misconfigured rule fails
     loudly instead of passing silently.
     """
-    return F.col(col).isNotNull() & ~F.col(col).isin(list(accepted))
+    return F.col(col).isNotNull() & ~F.col(col).isin([a for a in accepted if a is not None])
 
 
 def check_unique(df: DataFrame, col: str) -> DataFrame:
