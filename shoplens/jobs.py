@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from shoplens import schema as S
 from shoplens.operators.contracts import evaluate_rules, load_rules
 from shoplens.plans import incremental
-from shoplens.plans import approx, audits, batches, contract_checks, history, marts, quality, refresh, reports, staging, users
+from shoplens.plans import approx, audits, batches, contract_checks, erasure, history, marts, quality, refresh, related, reports, staging, users
 from shoplens.sources import events as E
 from shoplens.sources import log as L
 from shoplens.sources import store
@@ -282,6 +282,11 @@ def session_facts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _stored(users.session_facts(staged), "session_facts")
 
 
+def related_items_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    items = _stored(related.session_items(_complete(spark, tables_dir)), "session_items")
+    return _stored(related.related_items(items), "related_items")
+
+
 # -- snapshot history --------------------------------------------------------
 
 
@@ -430,6 +435,19 @@ def find_events_job(spark: SparkSession, tables_dir: str, lookups=DEFAULT_LOOKUP
     return functools.reduce(DataFrame.unionByName, [L.find_events(indexed, lookup) for lookup in lookups])
 
 
+DEFAULT_ERASED = (1, 90000000000017)
+
+
+def erase_users_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the log and all that a refresh derives from it, then erase the default users from every table."""
+    out, raw = store.new_run_dir(spark, "erase_users"), _raw(spark, tables_dir)
+    log = L.reload_events(raw, f"{out}/event_log")
+    refresh.refresh_all(log, _rules(spark, tables_dir), out, S.DEFAULT_AS_OF)
+    store.overwrite_table(audits.incomplete_rows(log), f"{out}/quarantine")
+    erasure.erase_users(spark, out, DEFAULT_ERASED, S.DEFAULT_AS_OF)
+    return store.read_table(spark, f"{out}/daily_metrics", S.DAILY_METRICS)
+
+
 def upsert_snapshots_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Copy the stored history, then upsert the snapshot at the default clock value into it."""
     path = f"{store.new_run_dir(spark, 'upsert')}/status_snapshots"

@@ -84,6 +84,19 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return current_version_path(spark, path) is not None
 
 
+def has_files(spark: SparkSession, path: str) -> bool:
+    """Whether a stored table exists and its newest version holds data files; an empty partitioned table has none."""
+    current = current_version_path(spark, path)
+    return current is not None and any(not name.startswith(("_", ".")) for name in list_children(spark, current))
+
+
+def earlier_versions(spark: SparkSession, path: str) -> list[str]:
+    """Folders of all versions of a stored table but the newest committed one, unfinished ones included."""
+    current = current_version_path(spark, path)
+    versions = sorted(name for name in list_children(spark, path) if name.startswith(_VERSION_PREFIX) and name[1:].isdigit())
+    return [folder for folder in (f"{path}/{name}" for name in versions) if folder != current]
+
+
 def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """The newest committed version of a stored table."""
     current = current_version_path(spark, path)
