@@ -302,12 +302,16 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     trusted = store(trusted_instances(each.select("kind", "instance", "patterns")), "personal-trusted")
     while (now := trusted.count()) > before:  # every pass over the texts finds more, or is the last
         before, strong = now, store(_strong_patterns(each, trusted), "personal-patterns")
-        named = trusted.join(formats.where(F.col("kind").isNotNull()).select("instance"), "instance", "left_anti")
-        if strong.isEmpty() and named.isEmpty():
+        # The formats show every place of the numbers they gave, hidden ones included; other identifiers are searched for.
+        named = store(trusted.join(formats.select("instance"), "instance", "left_anti"), "personal-named")
+        no_names = named.isEmpty()
+        if strong.isEmpty() and no_names:
             break
         # What is too common in a part of the texts is so in all of them: such patterns needn't be looked for everywhere.
         part = _in_slots(texts.where(F.pmod("hash", F.lit(_PART)) == 0), examined, _marks(strong, named.limit(0)))
         strong = store(strong.join(_closed(part, strong), "pattern", "left_anti"), "personal-patterns")
+        if strong.isEmpty() and no_names:
+            break
         each = formats.unionByName(store(_in_slots(texts, examined, _marks(strong, named)), "personal-words"))
         found = trusted_instances(_judged(each, strong)).join(trusted.select("instance"), "instance", "left_anti")
         trusted = store(trusted.unionByName(found), "personal-trusted")
