@@ -358,6 +358,24 @@ def test_packing_of_many_tiny_pieces_ends(spark):
     assert len({r.sequence_id for r in packed}) == 1 and sorted(r.offset for r in packed) == list(range(300))
 
 
+def test_packing_goes_on_until_it_saves_no_more_sequences():
+    rng = random.Random(1)
+    pairs = [(rng.randint(1100, 1500), rng.randint(1100, 1500)) for _ in range(300)]
+    sizes = [size for a, b in pairs for size in (a, b, 4096 - a - b)]  # 300 full sequences; best fit needs over 320
+    found = packing.evolve(sizes, 4096, 1, [])
+    fill = [sum(size for size, at in zip(sizes, found, strict=True) if at == number) for number in set(found)]
+    assert max(fill) <= 4096 and sum(fill) == sum(sizes) and len(fill) <= 310
+
+
+def test_packing_encodes_unusual_words_as_the_tokenizer_does(spark):
+    texts = ["a\x7fb x\u0558y, 1,2.3: it's 's", "中文。字, ﬁ. ΑΣ, ①. हिन्दी, ?! Straße."]
+    encoder = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE))
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for p in packing.token_pieces(rows).collect():
+        expected = [*encoder.encode(texts[p.doc_id], add_special_tokens=False).ids, packing.SEPARATOR]
+        assert list(memoryview(bytes(p.ids)).cast("I")) == expected
+
+
 def test_encoding_a_long_run_of_letters_takes_linear_time():
     bpe = byte_bpe.ByteBpe(byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.RANKS_FILE)))
     text = "".join(random.Random(1).choices("abcdefgh", k=400_000))
