@@ -1,11 +1,11 @@
 """Keeping one row per key.
 
 ``keep_first`` is the deduplication behind staging: per key, the row that
-sorts first wins and keeps its own values.  It is written as ``row_number()
-== 1`` over a window so that Spark plans a ``WindowGroupLimit`` on both sides
-of the shuffle: each map task already drops the losers of its own rows before
-anything is exchanged, and the shuffle is hashed on the whole key, so a user
-with millions of events still spreads over many tasks.
+sorts first wins and keeps its own values.  Rows are dealt by their whole key
+before they are sorted, so a user with millions of events still spreads over
+many tasks, and no task sorts more than its share of a shuffle.  Dropping
+losers before the shuffle would save little, as most keys have one row, but
+each task would have to sort all rows of its part of the files.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ def rank_within_key(key: Sequence[str], order: Sequence[Column | str]) -> Column
 
 def keep_first(df: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """One row per ``key``: the first by ``order``, with all of its own columns."""
-    return df.withColumn(_RN, rank_within_key(key, order)).where(F.col(_RN) == 1).drop(_RN)
+    return df.repartition(*key).withColumn(_RN, rank_within_key(key, order)).where(F.col(_RN) == 1).drop(_RN)
 
 
 def keep_last(df: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:

@@ -34,3 +34,9 @@ def test_snapshot_scans_once_and_uses_no_python(spark, sf001):
     assert plan.count("FileScan parquet") == 1
     for p in (plan, _plan(marts.funnel_daily(staging.stage_events(raw), S.DEFAULT_AS_OF))):
         assert "PythonUDF" not in p and "BatchEvalPython" not in p and "ArrowEvalPython" not in p
+
+
+def test_staging_sorts_only_after_rows_are_dealt_by_key(spark, sf001):
+    plan = _plan(staging.stage_events(E.read_events(spark, E.table_path(sf001, "event_log"))))
+    before_the_shuffle = plan[plan.index("Exchange hashpartitioning"):]
+    assert "Sort" in plan and "Sort" not in before_the_shuffle and "WindowGroupLimit" not in before_the_shuffle
