@@ -7,6 +7,7 @@ import os
 import random
 import re
 import time
+import zlib
 
 import numpy as np
 import pytest
@@ -352,6 +353,17 @@ def test_common_contexts_of_seeds_reveal_nothing(spark):
     assert sum(len(r.spans) for r in personal_data.find_personal_data(rows).collect()) == 2
 
 
+def test_slots_are_found_without_looking_every_word_up_by_itself(monkeypatch):
+    marks = np.zeros(1 << 18, np.uint32)
+    for value in ("_ is", "account is _"):
+        marks[zlib.crc32(value.encode()) % len(marks)] = 4
+    calls, real = [], personal_data._Slots._known
+    monkeypatch.setattr(personal_data._Slots, "_known", lambda slots, value: calls.append(value) or real(slots, value))
+    text = " ".join([*(f"word{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(600)), "my account is ab12x today"])  # made up for the test
+    found = personal_data._Slots(marks)(text)
+    assert [f["instance"] for f in found] == ["ab12x"] and len(calls) < 10
+
+
 def test_packing_of_many_tiny_pieces_ends(spark):
     pieces = spark.range(300).selectExpr("id doc_id", "0 piece", "1L length")
     packed = packing.pack(pieces, length=4096, block=100).collect()
