@@ -25,7 +25,12 @@ def rank_within_key(key: Sequence[str], order: Sequence[Column | str]) -> Column
 
 def keep_first(df: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """One row per ``key``: the first by ``order``, with all of its own columns."""
-    return df.repartition(*key).withColumn(_RN, rank_within_key(key, order)).where(F.col(_RN) == 1).drop(_RN)
+    return first_of_each(df.repartition(*key), key, order)
+
+
+def first_of_each(dealt: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """``keep_first`` for rows that are dealt by columns of the ``key`` already; they are not shuffled again."""
+    return dealt.withColumn(_RN, rank_within_key(key, order)).where(F.col(_RN) == 1).drop(_RN)
 
 
 def keep_last(df: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:

@@ -28,8 +28,8 @@ def refresh_all(raw: DataFrame, rules: DataFrame, out_dir: str, as_of, days: int
     """Run one refresh cycle into ``out_dir``; returns ``(table_name, row_count)`` per stored table."""
     spark = raw.sparkSession
     out = out_dir.rstrip("/")
-    rows = stage_events(raw)
-    overwrite_table(rows, f"{out}/staged", partition_by=["event_date"])
+    rows = stage_events(raw, by_date=True)
+    overwrite_table(rows, f"{out}/staged", partition_by=["event_date"], together=True)
     staged = read_table(spark, f"{out}/staged", rows.schema)  # an empty log leaves no file to take it from
     overwrite_table(daily_metrics(staged, as_of, days), f"{out}/daily_metrics")
     overwrite_table(funnel_daily(staged, as_of, days), f"{out}/funnel_daily")
@@ -74,8 +74,8 @@ DAILY_TABLES = {"daily_metrics": daily_metrics, "funnel_daily": funnel_daily, "d
 
 def start_tracking(raw: DataFrame, out_dir: str, as_of, days: int = DEFAULT_DAYS) -> None:
     """Build the three daily tables under ``out_dir`` and remember up to which load time they know the log."""
-    rows = stage_events(raw)
-    overwrite_table(rows, f"{out_dir}/changed", partition_by=["event_date"])
+    rows = stage_events(raw, by_date=True)
+    overwrite_table(rows, f"{out_dir}/changed", partition_by=["event_date"], together=True)
     staged = read_table(raw.sparkSession, f"{out_dir}/changed", rows.schema)
     for name, build in DAILY_TABLES.items():
         overwrite_table(build(staged, as_of, days), f"{out_dir}/{name}")
@@ -98,8 +98,8 @@ def refresh_changed(raw: DataFrame, out_dir: str, as_of, days: int = DEFAULT_DAY
     if not found:
         return []
     dates = sorted(r["event_date"] for r in found)
-    rows = stage_events(log.where(F.col("event_date").isin(dates)))
-    overwrite_table(rows, f"{out_dir}/changed", partition_by=["event_date"])
+    rows = stage_events(log.where(F.col("event_date").isin(dates)), by_date=True)
+    overwrite_table(rows, f"{out_dir}/changed", partition_by=["event_date"], together=True)
     changed = read_table(spark, f"{out_dir}/changed", rows.schema)
     first_day = F.date_sub(utc_date(F.lit(as_of)), days)
     for name, build in DAILY_TABLES.items():

@@ -1,7 +1,12 @@
 """Physical plans: filters reach the scan, nothing leaves the JVM, one scan where one is enough."""
 
+import datetime as dt
+
+from pyspark.sql import functions as F
+
 from shoplens import schema as S
 from shoplens.plans import marts, quality, staging
+from shoplens.plans.refresh import start_tracking
 from shoplens.sources import events as E
 
 
@@ -40,3 +45,17 @@ def test_staging_sorts_only_after_rows_are_dealt_by_key(spark, sf001):
     plan = _plan(staging.stage_events(E.read_events(spark, E.table_path(sf001, "event_log"))))
     before_the_shuffle = plan[plan.index("Exchange hashpartitioning"):]
     assert "Sort" in plan and "Sort" not in before_the_shuffle and "WindowGroupLimit" not in before_the_shuffle
+
+
+def test_rows_staged_by_date_are_stored_without_another_shuffle(spark):
+    """The events are made up for the test."""
+    from shoplens.sources import store
+
+    at = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    events = [(i, at + dt.timedelta(days=i % 3), i * 7919 % 1000, None, "view", *[None] * 8, at) for i in range(600)]
+    path = store.new_run_dir(spark, "plan-test")
+    start_tracking(spark.createDataFrame(events, S.RAW_EVENTS), path, S.DEFAULT_AS_OF)
+    stored = store.read_table(spark, f"{path}/changed").withColumn("file", F.input_file_name()).collect()
+    for file in {r.file for r in stored}:
+        users = [r.user_id for r in stored if r.file == file]
+        assert users == sorted(users)  # the order in which repeats were looked for
