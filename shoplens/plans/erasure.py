@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoplens.plans.refresh import DAILY_TABLES
 from shoplens.schema import DEFAULT_DAYS, STAGED_EVENTS
@@ -26,7 +27,7 @@ def erase_users(spark: SparkSession, out_dir: str, users: Sequence[int], as_of,
     Earlier versions of the tables still hold the rows.  ``superseded`` lists
     their folders, for whoever owns the storage to delete.
     """
-    erased = spark.createDataFrame([(u,) for u in sorted(set(users))], "user_id long")
+    erased = F.broadcast(spark.createDataFrame([(u,) for u in sorted(set(users))], "user_id long"))
     layers = {f"{FAILURES}/{layer}": "rule_id" for layer in store.list_children(spark, f"{out_dir}/{FAILURES}")}
     for name, partition in (USER_TABLES | layers).items():
         _erase(spark, f"{out_dir}/{name}", erased, partition)
@@ -41,7 +42,8 @@ def _erase(spark: SparkSession, path: str, erased: DataFrame, partition: str | N
     rows = store.read_table(spark, path)
     if "user_id" in rows.columns and not rows.join(erased, "user_id", "left_semi").isEmpty():
         kept = rows.join(erased, "user_id", "left_anti").select(*rows.columns)
-        store.overwrite_table(kept, path, partition_by=[partition] if partition else None)
+        # Every stored file is of one partition, so the rows of a partition lie together already.
+        store.overwrite_table(kept, path, [partition] if partition else None, together=True)
 
 
 def superseded(spark: SparkSession, out_dir: str) -> list[str]:

@@ -63,3 +63,14 @@ def test_the_last_users_can_be_erased(spark):
         erase_users(spark, out, [1], S.DEFAULT_AS_OF)
         for name in ("event_log", "daily_metrics", "funnel_daily", "dq_daily"):
             assert store.read_table(spark, f"{out}/{name}").isEmpty()
+
+
+def test_the_other_rows_stay_in_their_order(spark):
+    """Rows are not dealt anew to find those of a few users."""
+    at = dt.datetime(2026, 3, 10, tzinfo=dt.timezone.utc)
+    rows = [(i, at, i * 7919 % 100, "s", "view", 5, None, "RUB", "web", "north", "ads", None, None, at) for i in range(300)]
+    out = store.new_run_dir(spark, "test-erasure")
+    log = reload_events(spark.createDataFrame(rows, S.RAW_EVENTS).coalesce(1), f"{out}/event_log")
+    refresh_all(log, spark.createDataFrame([], S.CONTRACT_RULES), out, S.DEFAULT_AS_OF)
+    erase_users(spark, out, [1], S.DEFAULT_AS_OF)
+    assert [r.event_id for r in store.read_table(spark, f"{out}/event_log").collect()] == [r[0] for r in rows if r[2] != 1]
