@@ -15,19 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens import schema as S
-from shoplens.functions import cleaning as C
 from shoplens.operators.ticks import DEFECTS
-from shoplens.plans.staging import EVENT_KEY, stage_events
+from shoplens.plans.staging import EVENT_KEY, stage_events, with_key_columns
 from shoplens.sources import store
 from shoplens.sources.events import read_events
 
 _REPLACING = "-replacing"  # dates on their way into a staged table lie beside it, under this suffix
 
 
-def _with_key(df: DataFrame) -> DataFrame:
-    return df.withColumns({"session_key": C.session_key("session_id"), "item_key": C.item_key("item_id")})
-
-
 def merge_staged(new_raw: DataFrame, path: str) -> DataFrame:
     """Merge new raw log rows into the staged table at ``path``; returns the dates they touch.
 
@@ -40,16 +35,16 @@ def merge_staged(new_raw: DataFrame, path: str) -> DataFrame:
     spark = new_raw.sparkSession
     finish_replacing(spark, path)
     key = ["event_date", *EVENT_KEY]
-    new = _with_key(stage_events(new_raw))
-    stored = _with_key(read_staged_table(spark, path))
-    touched = stored.join(new.select("event_date").distinct(), "event_date", "left_semi")
+    new = with_key_columns(stage_events(new_raw))
+    stored = with_key_columns(read_staged_table(spark, path))
+    touched = stored.join(F.broadcast(new.select("event_date").distinct()), "event_date", "left_semi")  # a row per day
     known = touched.select(*key, F.col("ingested_at").alias("_stored_at"))
     new = new.join(known, key, "left").checkpoint(eager=True)  # as large as the new rows
 
     earlier = new.where(F.col("ingested_at") < F.col("_stored_at"))
     dates = earlier.select("event_date").distinct()
     if not dates.isEmpty():
-        rest = stored.join(dates, "event_date", "left_semi").join(earlier.select(*key), key, "left_anti")
+        rest = stored.join(F.broadcast(dates), "event_date", "left_semi").join(earlier.select(*key), key, "left_anti")
         store.overwrite_table(rest.select(*S.STAGED_COLUMNS).unionByName(earlier.select(*S.STAGED_COLUMNS)),
                               f"{path}{_REPLACING}")
         finish_replacing(spark, path)
@@ -80,7 +75,7 @@ def count_defects(spark: SparkSession, staged_path: str, path: str, dates: DataF
     """
     staged = read_staged_table(spark, staged_path)
     if dates is not None:
-        staged = staged.join(dates, "event_date", "left_semi")
+        staged = staged.join(F.broadcast(dates), "event_date", "left_semi")
     found = {name: F.coalesce(defect().cast("long"), F.lit(0)) for name, defect in DEFECTS.items()}
     loaded = F.when(sum(found.values(), F.lit(0)) > 0, F.unix_micros("ingested_at"))
     counted = staged.groupBy("event_date", loaded.alias("at")).agg(*[F.sum(count).alias(name) for name, count in found.items()])

@@ -129,7 +129,7 @@ def stream_marts(stream: DataFrame, base_log: Sequence[str], append_dir: str, ou
     # A crash may have left only some of the tables, so all must be there.
     if not all(store.table_exists(spark, f"{out_dir}/{name}") for name in ("daily_metrics", "funnel_daily", "dq_daily")):
         log = E.read_events(spark, *base_log, appended=[append_dir])
-        store.replace_partitions(stage_events(log), staged_path, "event_date")
+        store.replace_partitions(stage_events(log, by_date=True), staged_path, "event_date", together=True)
         incremental.count_defects(spark, staged_path, f"{out_dir}/defects")
         build_marts(incremental.read_staged_table(spark, staged_path), out_dir, clock(), days)
 
@@ -139,7 +139,7 @@ def stream_marts(stream: DataFrame, base_log: Sequence[str], append_dir: str, ou
         rows, now = append_epoch(batch, epoch, first_id, append_dir), clock()
         dates = incremental.merge_staged(rows, staged_path)
         incremental.count_defects(spark, staged_path, f"{out_dir}/defects", dates)
-        touched = incremental.read_staged_table(spark, staged_path).join(dates, "event_date", "left_semi")
+        touched = incremental.read_staged_table(spark, staged_path).join(F.broadcast(dates), "event_date", "left_semi")
         _replace_days(f"{out_dir}/daily_metrics", marts.daily_metrics(touched, now, days), dates, now, days)
         _replace_days(f"{out_dir}/funnel_daily", marts.funnel_daily(touched, now, days), dates, now, days)
         _replace_days(f"{out_dir}/dq_daily", quality.dq_daily(touched, now, days), dates, now, days)

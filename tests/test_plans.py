@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from shoplens import schema as S
-from shoplens.plans import marts, quality, staging
+from shoplens.plans import incremental, marts, quality, staging
 from shoplens.plans.refresh import start_tracking
 from shoplens.sources import events as E
 
@@ -59,3 +59,16 @@ def test_rows_staged_by_date_are_stored_without_another_shuffle(spark):
     for file in {r.file for r in stored}:
         users = [r.user_id for r in stored if r.file == file]
         assert users == sorted(users)  # the order in which repeats were looked for
+
+
+def test_dates_that_new_events_touch_are_sent_to_the_stored_rows(spark, monkeypatch, tmp_path):
+    """The stored rows stay where they are.  The event is made up for the test."""
+    from shoplens.sources import store
+
+    at, plans = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc), []
+    event = spark.createDataFrame([(1, at, 1, "s", "view", *[None] * 8, at)], S.RAW_EVENTS)
+    store.replace_partitions(staging.stage_events(event), str(tmp_path / "staged"), "event_date")
+    monkeypatch.setattr(store, "replace_partitions", lambda df, *_: plans.append(_plan(df)))
+    dates = staging.stage_events(event).select("event_date").distinct().checkpoint()
+    incremental.count_defects(spark, str(tmp_path / "staged"), str(tmp_path / "defects"), dates)
+    assert "BroadcastHashJoin" in plans[0] and "SortMergeJoin" not in plans[0]
