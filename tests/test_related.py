@@ -39,3 +39,12 @@ def test_related_items_equal_all_pairs(spark, k):
 def test_no_events(spark):
     rows = spark.createDataFrame([], "user_id long, session_id string, item_id long")
     assert related_items(session_items(rows)).isEmpty()
+
+
+def test_sessions_are_numbered_by_user_and_id(spark):
+    events = [(1, "a", 5), (1, "a", 6), (1, "b", 5), (2, "a", 5), (2, "a", 5), (1, "A", 6)]
+    rows = spark.createDataFrame(events, "user_id long, session_id string, item_id long")
+    items = defaultdict(list)
+    for r in session_items(rows.repartition(3)).collect():
+        items[r.session].append((r.item_id, r.in_sessions))
+    assert sorted(map(sorted, items.values())) == [[(5, 3)], [(5, 3)], [(5, 3), (6, 2)], [(6, 2)]]
