@@ -364,6 +364,17 @@ def test_slots_are_found_without_looking_every_word_up_by_itself(monkeypatch):
     assert [f["instance"] for f in found] == ["ab12x"] and len(calls) < 10
 
 
+def test_words_outside_marked_patterns_are_no_candidates_however_many_are_marked(spark):
+    """Made-up patterns and texts, with one marked word before all others."""
+    word = "translate(cast({} as string), '0123456789', 'abcdefghij')"
+    strong = spark.range(60_000).selectExpr(f"concat('id ', {word.format('id')}, ' _') pattern", "2L known")
+    slots = personal_data._slots(strong, spark.createDataFrame([], "instance string"), by_name=False)
+    letters = str.maketrans("0123456789", "abcdefghij")
+    text = " ".join(f"{i} other{i}".translate(letters) for i in range(5_000))
+    assert slots(text) == []
+    assert [f["instance"] for f in slots(f"{text} id bcd ab12x {text}")] == ["ab12x"]
+
+
 def test_packing_of_many_tiny_pieces_ends(spark):
     pieces = spark.range(300).selectExpr("id doc_id", "0 piece", "1L length")
     packed = packing.pack(pieces, length=4096, block=100).collect()
