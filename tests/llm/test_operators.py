@@ -2,6 +2,7 @@
 
 import collections
 import hashlib
+import itertools
 import math
 import os
 import random
@@ -375,6 +376,16 @@ def test_words_outside_marked_patterns_are_no_candidates_however_many_are_marked
     assert [f["instance"] for f in slots(f"{text} id bcd ab12x {text}")] == ["ab12x"]
 
 
+def test_a_large_vocabulary_is_tokenised_once(monkeypatch):
+    """Made-up words, all of which come back in a second text."""
+    encode = packing._Encoder(os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE))
+    text = " ".join("".join(letters) for letters in itertools.islice(itertools.product("aeioklmnrst", repeat=6), 250_000))
+    once = encode(text)
+    monkeypatch.setattr(encode, "_tokenizer", None)
+    monkeypatch.setattr(encode, "_model", None)
+    assert encode(text) == once
+
+
 def test_packing_of_many_tiny_pieces_ends(spark):
     pieces = spark.range(300).selectExpr("id doc_id", "0 piece", "1L length")
     packed = packing.pack(pieces, length=4096, block=100).collect()
