@@ -48,6 +48,12 @@ def test_language_is_found_in_unseen_documents(docs, nothing):
     assert {r.lang_pred for r in language_id.identify(docs, None).collect()} == {"und"}
 
 
+def test_language_filter_does_not_examine_texts_twice(docs):
+    found = language_id.identify(docs, language_id.fit(docs))
+    plan = found.where("score > 0.5 and lang_pred != 'und'")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+
+
 def test_packing_is_whole_and_tight(docs, nothing):
     encoder = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE))
     ids = {i: [*encoder.encode(t, add_special_tokens=False).ids, packing.SEPARATOR] for i, t in texts_of(docs).items()}
