@@ -11,6 +11,7 @@ import time
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 import xxhash
@@ -187,6 +188,12 @@ def test_word_scores_match_counts_and_network_learns(docs):
         assert rows[i].score < 0
 
 
+def test_words_of_many_texts_are_split_at_once():
+    texts = pa.array([None, "", " \t\n", "a  B\x0bÀ\x85 c\x1c ", "x"])
+    words, text = language_model._words(texts)
+    assert words.to_pylist() == [w.encode() for w in ("a", "b", "À\x85", "c\x1c", "x")] and text.tolist() == [3, 3, 3, 3, 4]
+
+
 def test_network_gradient_and_state():
     rng = np.random.default_rng(0)
     texts = [rng.integers(0, 40, n).astype(np.int16) for n in (5, 70, 1)]
